@@ -37,8 +37,12 @@ def tx_id(raw: Column | str) -> Column:
 
 
 def display_hex(hash_bytes: Column | str) -> Column:
-    """Display form of a hash: lower-case hex of its bytes in reverse order."""
-    return F.lower(F.hex(F.reverse(_col(hash_bytes))))
+    """Display form of a hash: lower-case hex of its bytes in reverse order.
+
+    The hex digits are reversed in pairs; ``reverse`` on binary would reverse UTF-8 characters.
+    """
+    pairs = F.regexp_extract_all(F.lower(F.hex(_col(hash_bytes))), F.lit("(..)"), 1)
+    return F.array_join(F.reverse(pairs), "")
 
 
 def byte_size(raw: Column | str) -> Column:
@@ -141,10 +145,11 @@ def class_counts(outputs: Column | str) -> dict[str, Column]:
     """Number of outputs per script class, one int column per class in ``FEATURE_CLASSES``."""
     o = _col(outputs)
     classes = F.transform(o, lambda e: script_class(e["script"]))
-    return {
-        c: F.size(F.filter(classes, lambda k, c=c: k == F.lit(c))).cast("int")
-        for c in FEATURE_CLASSES
-    }
+
+    def equals(name: str):
+        return lambda k: k == F.lit(name)
+
+    return {c: F.size(F.filter(classes, equals(c))).cast("int") for c in FEATURE_CLASSES}
 
 
 def dominant_kind(counts: dict[str, Column]) -> Column:

@@ -123,7 +123,7 @@ RESULTS = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-QUARANTINE = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
+# A withheld sighting with every rule it breaks.
+QUARANTINE = T.StructType(
+    TX_SIGHTINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))]
+)
