@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mempulse.operators import reports, states, stats
@@ -28,6 +29,21 @@ class Report:
         self.totals = stats.kind_totals(self.states)
         self.kinds = stats.distinct_kinds(ledger.txs)
 
+    def persist(self) -> "Report":
+        """Keep the wait-state table and the per-kind totals for several outputs.
+
+        Several documents read them; without this, column pruning gives each document's plan
+        its own copy of the ``txs``/``relations`` join and shuffle. The state table is narrow
+        (kind, fee flags, wait, state) and spills to disk if memory is short.
+        """
+        self.states = self.states.persist(StorageLevel.MEMORY_AND_DISK)
+        self.totals = self.totals.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.totals.unpersist()
+        self.states.unpersist()
+
     def included(self) -> DataFrame:
         lg = self.ledger
         return states.included(lg.txs, lg.relations, lg.blocks, self.as_of)

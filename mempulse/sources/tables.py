@@ -39,11 +39,12 @@ def read_table(
 ) -> DataFrame:
     """Read Parquet with ``schema``; with ``verify``, refuse files whose footers disagree.
 
-    Verification reads only Parquet footers (merged over all files), not data pages.
+    Verification reads a Parquet footer on the driver, not data pages, and launches no job.
+    Files disagreeing in type with the declared schema also fail when their pages are read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if verify:
-        found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+        found = spark.read.parquet(*paths).schema
         if _shape(found) != _shape(schema):
             raise SchemaMismatch(
                 f"{name}: files have {_shape(found)}, expected {_shape(schema)}"
