@@ -55,7 +55,10 @@ def ledger_store(spark: SparkSession, root: str, ledger_root: str) -> TableStore
 
 
 def stored_ledger(store: TableStore) -> Ledger:
-    return Ledger(**{name: store.read(name, schema) for name, schema in LEDGER.items()})
+    def opener(name: str):
+        return lambda: store.read(name, LEDGER[name])
+
+    return Ledger(**{name: opener(name) for name in LEDGER})
 
 
 def ingest(store: TableStore, feeds: Feeds, commit_id: str) -> bool:

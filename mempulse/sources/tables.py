@@ -8,8 +8,8 @@ a mismatch is an error rather than a silent cast or a column of NULLs.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,31 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+# Path sets already checked against a schema in this process. Ledger inputs and committed
+# store versions are immutable once written, so one check per path set is enough.
+_VERIFIED: set[tuple[tuple[str, ...], str]] = set()
+_VERIFIED_LOCK = threading.Lock()
+
+
+def verify_schema(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, name: str = "table"
+) -> None:
+    """Refuse files whose columns or types differ from ``schema`` (names and types, in order).
+
+    This reads Parquet footers only. Files disagreeing in type also fail when their pages are
+    read with the declared schema.
+    """
+    key = (tuple(paths), schema.simpleString())
+    with _VERIFIED_LOCK:
+        if key in _VERIFIED:
+            return
+    found = spark.read.parquet(*paths).schema
+    if _shape(found) != _shape(schema):
+        raise SchemaMismatch(f"{name}: files have {_shape(found)}, expected {_shape(schema)}")
+    with _VERIFIED_LOCK:
+        _VERIFIED.add(key)
+
+
 def read_table(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -37,41 +62,56 @@ def read_table(
     name: str = "table",
     verify: bool = True,
 ) -> DataFrame:
-    """Read Parquet with ``schema``; with ``verify``, refuse files whose footers disagree.
-
-    Verification reads a Parquet footer on the driver, not data pages, and launches no job.
-    Files disagreeing in type with the declared schema also fail when their pages are read.
-    """
+    """Read Parquet with ``schema``; with ``verify``, refuse files whose footers disagree."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if verify:
-        found = spark.read.parquet(*paths).schema
-        if _shape(found) != _shape(schema):
-            raise SchemaMismatch(
-                f"{name}: files have {_shape(found)}, expected {_shape(schema)}"
-            )
+        verify_schema(spark, paths, schema, name)
     return spark.read.schema(schema).parquet(*paths)
 
 
-@dataclass(frozen=True)
 class Ledger:
-    """The five stored tables of one ledger."""
+    """The five stored tables of one ledger, each opened (and checked) when first used."""
 
-    txs: DataFrame
-    tx_features: DataFrame
-    txouts: DataFrame
-    blocks: DataFrame
-    relations: DataFrame
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(LEDGER)
+        if unknown or set(LEDGER) - set(tables):
+            raise ValueError(f"a ledger has exactly the tables {sorted(LEDGER)}")
+        self._sources = dict(tables)
+        self._open: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._open:
+            src = self._sources[name]
+            self._open[name] = src if isinstance(src, DataFrame) else src()
+        return self._open[name]
+
+    @property
+    def txs(self) -> DataFrame:
+        return self.table("txs")
+
+    @property
+    def tx_features(self) -> DataFrame:
+        return self.table("tx_features")
+
+    @property
+    def txouts(self) -> DataFrame:
+        return self.table("txouts")
+
+    @property
+    def blocks(self) -> DataFrame:
+        return self.table("blocks")
+
+    @property
+    def relations(self) -> DataFrame:
+        return self.table("relations")
 
 
 def read_ledger(spark: SparkSession, root: str, verify: bool = True) -> Ledger:
     """The five ledger tables under ``root`` with their fixed schemas."""
-    return Ledger(**{
-        name: read_table(spark, table_path(root, name), schema, name, verify)
-        for name, schema in LEDGER.items()
-    })
+    def opener(name: str, schema: T.StructType):
+        return lambda: read_table(spark, table_path(root, name), schema, name, verify)
+
+    return Ledger(**{name: opener(name, schema) for name, schema in LEDGER.items()})
 
 
 def read_feed(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
