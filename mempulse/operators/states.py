@@ -114,6 +114,7 @@ def wait_states(
     week: timedelta = WEEK,
     horizon: timedelta = HORIZON,
     eps_us: int = EPS_US,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One narrow table behind every statistic: ``kind, extra, fee, included, conf_us, state``.
 
@@ -122,10 +123,12 @@ def wait_states(
     block) carries ``conf_us`` and state ``unseen`` or ``confirmed``; an unlinked transaction
     gives one row with state ``mempool`` or ``forgotten``. Links to unknown blocks, waits that
     cannot be computed and rows exactly on a bound keep a NULL state. Only five narrow columns
-    leave the scan of ``txs`` (never ``raw``).
+    leave the scan of ``txs`` (never ``raw``), plus any other ``txs`` columns named in ``keep``,
+    which are carried to the output after ``kind``.
     """
     t = to_datetime(as_of)
-    tx = lastweek(txs, t, week).select("txid", "kind", "firstseen", "extra", "fee")
+    base = ["txid", "kind", "firstseen", "extra", "fee"]
+    tx = lastweek(txs, t, week).select(*base, *[c for c in keep if c not in base])
     known = blocks.select(
         F.col("hash").alias("block"),
         F.col("firstseen").alias("_block_seen"),
@@ -147,6 +150,7 @@ def wait_states(
     )
     return joined.select(
         "kind",
+        *keep,
         "extra",
         "fee",
         inc.alias("included"),

@@ -182,3 +182,53 @@ def order_histogram(histogram: DataFrame) -> DataFrame:
     return histogram.select(
         F.row_number().over(w).cast("int").alias("pos"), "kind", "col", "count"
     )
+
+
+def conf_rates_by_day(states: DataFrame) -> DataFrame:
+    """State counts per kind for each day of first sighting: the weekly snapshot as a trend.
+
+    ``states`` is :func:`mempulse.operators.states.wait_states` kept with ``firstseen``. Each
+    transaction (or link) is counted under the calendar day it was first seen, with its state at
+    the reporting instant, so a day's row shows how that day's cohort has fared. Groups are
+    ``(day, kind)``, combined map-side, and only groups with some state are kept.
+    """
+    st = F.col("state")
+    counts = states.groupBy(F.to_date("firstseen").alias("day"), "kind").agg(
+        *[F.count_if(st == s).alias(s) for s in STATE_NAMES]
+    )
+    return counts.where(F.greatest(*[F.col(s) for s in STATE_NAMES]) > 0)
+
+
+# Fee-rate band edges in satoshis per byte: a band runs from one edge up to the next.
+FEE_RATE_EDGES = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0)
+
+
+def fee_rate_waits(states: DataFrame, edges: tuple[float, ...] = FEE_RATE_EDGES) -> DataFrame:
+    """Mean wait per kind and fee-rate band over included links whose fee lookup succeeded.
+
+    ``states`` is :func:`mempulse.operators.states.wait_states` kept with ``size``. The rate is
+    ``fee / size`` in satoshis per byte; a link falls in the band ``[band_floor, band_ceil)``
+    (``band_ceil`` NULL for the top band, ``band_floor`` 0 below the first edge). Links with a
+    negative rate or without a positive size form the band with NULL bounds rather than being
+    dropped. The mean wait is exact (a decimal sum of microseconds) over all included links,
+    zero and negative waits included, as in the mean-wait statistic.
+    """
+    rate = F.when(F.col("size") > 0, F.col("fee").cast("double") / F.col("size"))
+    lows = (0.0, *edges)
+    floor = F.lit(None).cast("double")
+    ceil = F.lit(None).cast("double")
+    for i, low in enumerate(lows):
+        top = lows[i + 1] if i + 1 < len(lows) else None
+        inside = rate >= low
+        floor = F.when(inside, F.lit(low)).otherwise(floor)
+        ceil = F.when(inside, F.lit(top).cast("double")).otherwise(ceil)
+    rows = states.where(
+        F.col("included") & F.coalesce(F.col("extra"), F.lit(False)) & F.col("conf_us").isNotNull()
+    ).select("kind", floor.alias("band_floor"), ceil.alias("band_ceil"), rate.alias("_rate"),
+             "conf_us")
+    return rows.groupBy("kind", "band_floor", "band_ceil").agg(
+        F.count(F.lit(1)).alias("links"),
+        (F.sum(F.col("conf_us").cast("decimal(38,0)")).cast("double") / F.count("conf_us")
+         / F.lit(1_000_000.0)).alias("avg_wait"),
+        F.avg("_rate").alias("avg_rate"),
+    )

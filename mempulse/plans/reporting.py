@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from mempulse.operators import reports, states, stats
+from mempulse.operators import quality, reports, states, stats
 from mempulse.sources.tables import Ledger, read_ledger, scan_ledger
 
 LEDGER_AS_OF = datetime(2026, 6, 11)
@@ -210,3 +210,23 @@ def state_shares_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> Data
 def wait_time_ranking_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
     """The wait cards: kinds with a positive mean wait, most links first, with display text."""
     return reports.wait_time_ranking(_report(spark, root, as_of).avg_conf_time())
+
+
+def conf_rates_by_day_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """State counts per kind for each day of first sighting in the last week."""
+    lg = read_ledger(spark, root)
+    st = states.wait_states(lg.txs, lg.relations, lg.blocks, as_of, keep=("firstseen",))
+    return stats.conf_rates_by_day(st)
+
+
+def fee_rate_waits_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Mean wait per kind and fee-rate band (satoshis per byte) over the last week's links."""
+    lg = read_ledger(spark, root)
+    st = states.wait_states(lg.txs, lg.relations, lg.blocks, as_of, keep=("size",))
+    return stats.fee_rate_waits(st)
+
+
+def kind_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored transactions whose stored kind disagrees with their output class counts."""
+    lg = read_ledger(spark, root)
+    return quality.kind_mismatch(lg.txs, lg.tx_features)
