@@ -9,8 +9,9 @@ Scale notes:
   map-side partial step, so a transaction rebroadcast millions of times collapses to one row
   per input partition before the shuffle instead of landing whole in one task.
 * The set of known blocks is bounded by the chain's growth (one block per ~10 minutes, 32-byte
-  hashes: a few MB per decade), so it is broadcast; pool sightings, whose block is NULL, then
-  never funnel into one shuffle partition.
+  hashes: a few MB per decade), so it is broadcast after its count is checked; past the limit
+  the join shuffles, with pool sightings (block NULL) keyed apart so they never funnel into one
+  shuffle partition.
 * Fee lookup is a band join: both sides carry a coarse time bucket, so the equi-join key is
   ``(txid, bucket)`` and the many snapshot entries of one hot transaction spread over buckets.
 * Merges with stored tables are anti-joins on the key columns only.
@@ -50,14 +51,39 @@ def known_blocks(blocks: DataFrame, block_sightings: DataFrame) -> DataFrame:
     return blocks.select("hash").unionByName(block_sightings.select("hash")).distinct()
 
 
-def judge_sightings(sightings: DataFrame, known: DataFrame) -> DataFrame:
+# Most known-block hashes a sighting batch is joined to by broadcast: 32-byte hashes, so about
+# 100 MB in executor memory. The chain adds one block per ~10 minutes (~53,000 a year), so a
+# real ledger stays far below it; a feed of junk hashes falls back to a shuffle join.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+
+def judge_sightings(
+    sightings: DataFrame, known: DataFrame, max_broadcast: int = MAX_BROADCAST_BLOCKS
+) -> DataFrame:
     """Each sighting with its txid and the list of rules it breaks (``reasons``, empty if valid).
 
     Rules: ``seen_at``, ``raw`` and ``outputs`` present; ``kind`` NULL or exactly one of the
     declared kinds (case and white space count); ``block_hash`` NULL or a known block.
+
+    The known hashes are counted first (a small job over block tables) and broadcast only when
+    at most ``max_broadcast``. Beyond that both sides are shuffled on the hash; pool sightings,
+    whose hash is NULL, then join on their own ``seq`` in a key space no hash can match, so they
+    spread over all partitions instead of gathering in the one that holds NULL.
     """
-    k = F.broadcast(known.select(F.col("hash").alias("block_hash"), F.lit(True).alias("_known")))
-    s = sightings.join(k, "block_hash", "left")
+    hashes = known.select(F.col("hash").alias("_k")).where(F.col("_k").isNotNull())
+    if hashes.limit(max_broadcast + 1).count() <= max_broadcast:
+        k = F.broadcast(hashes.select(F.col("_k").alias("block_hash"), F.lit(True).alias("_known")))
+        s = sightings.join(k, "block_hash", "left")
+    else:
+        no_block = F.col("block_hash").isNull()
+        keyed = sightings.select(
+            "*",
+            no_block.alias("_pool"),
+            F.when(no_block, F.col("seq").cast("string").cast("binary"))
+            .otherwise(F.col("block_hash")).alias("_k"),
+        )
+        k = hashes.select(F.lit(False).alias("_pool"), "_k", F.lit(True).alias("_known"))
+        s = keyed.join(k, ["_pool", "_k"], "left")
     reasons = F.array(
         F.when(F.col("seen_at").isNull(), F.lit("missing_seen_at")),
         F.when(F.col("raw").isNull(), F.lit("missing_raw")),

@@ -39,3 +39,16 @@ def test_ingest_step_matches_sql(spark, name, scale):
     got = spark_rows(JOBS[name](spark, root))
     want = duck_rows(duck(root), sql.load(name))
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_judging_without_broadcast_matches(spark, scale):
+    from mempulse.operators import ingest as ops
+    from mempulse.sources.tables import read_ledger
+
+    root = scale_dir(scale)
+    feeds = ingest.read_feeds(spark, root)
+    known = ops.known_blocks(read_ledger(spark, root).blocks, feeds.block_sightings)
+    broadcast = ops.judge_sightings(feeds.tx_sightings, known)
+    shuffled = ops.judge_sightings(feeds.tx_sightings, known, max_broadcast=0)
+    assert_same(spark_rows(shuffled), spark_rows(broadcast))
