@@ -36,8 +36,10 @@ def lastweek(txs: DataFrame, as_of: datetime | str, week: timedelta = WEEK) -> D
 
 
 def _unlinked(txs: DataFrame, relations: DataFrame) -> DataFrame:
-    # A link to any block counts, known or not, so the anti-join uses relations alone.
-    return txs.join(relations.select("txid"), "txid", "left_anti")
+    # A link to any block counts, known or not, so the anti-join uses relations alone. Repeated
+    # links collapse map-side first: the distinct is partitioned on txid as the join needs, so
+    # a transaction linked millions of times adds one row, not millions, to its join task.
+    return txs.join(relations.select("txid").distinct(), "txid", "left_anti")
 
 
 def mempool(
@@ -116,15 +118,20 @@ def wait_states(
     eps_us: int = EPS_US,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One narrow table behind every statistic: ``kind, extra, fee, included, conf_us, state``.
-
-    Last-week transactions are left-joined once to their links (each annotated with its
-    block's time from a broadcast-sized ``blocks``). A row per included link (a link to a known
-    block) carries ``conf_us`` and state ``unseen`` or ``confirmed``; an unlinked transaction
-    gives one row with state ``mempool`` or ``forgotten``. Links to unknown blocks, waits that
-    cannot be computed and rows exactly on a bound keep a NULL state. Only five narrow columns
-    leave the scan of ``txs`` (never ``raw``), plus any other ``txs`` columns named in ``keep``,
-    which are carried to the output after ``kind``.
+    """One narrow table behind every statistic: ``kind, extra, fee, included, conf_us, state, n``.
+
+    Each row stands for ``n`` identical rows: repeated links of a transaction to one block are
+    counted into one ``(txid, block, n)`` row with a map-side partial aggregation before any
+    join on ``txid``, so a transaction relinked millions of times never gathers its copies in
+    one join task. Statistics weight every row by ``n``.
+
+    Last-week transactions are then left-joined once to those links (each annotated with its
+    block's time; ``blocks`` is small and joined first). A row per included link (a link to a
+    known block) carries ``conf_us`` and state ``unseen`` or ``confirmed``; an unlinked
+    transaction gives one row (``n`` = 1) with state ``mempool`` or ``forgotten``. Links to
+    unknown blocks, waits that cannot be computed and rows exactly on a bound keep a NULL state.
+    Only five narrow columns leave the scan of ``txs`` (never ``raw``), plus any other ``txs``
+    columns named in ``keep``, which are carried to the output after ``kind``.
     """
     t = to_datetime(as_of)
     base = ["txid", "kind", "firstseen", "extra", "fee"]
@@ -134,8 +141,10 @@ def wait_states(
         F.col("firstseen").alias("_block_seen"),
         F.lit(True).alias("_known"),
     )
-    links = relations.select("txid", "block").join(known, "block", "left").select(
-        "txid", F.lit(True).alias("_linked"), "_known", "_block_seen"
+    links = (
+        relations.groupBy("txid", "block").agg(F.count(F.lit(1)).alias("_n"))
+        .join(known, "block", "left")
+        .select("txid", F.lit(True).alias("_linked"), "_known", "_block_seen", "_n")
     )
     joined = tx.join(links, "txid", "left")
     linked = F.col("_linked").isNotNull()
@@ -156,4 +165,5 @@ def wait_states(
         inc.alias("included"),
         F.when(inc, conf_us).alias("conf_us"),
         state.alias("state"),
+        F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("n"),
     )

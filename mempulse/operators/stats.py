@@ -1,37 +1,48 @@
 """Per-kind statistics of confirmation waits, fees and states.
 
 All statistics start from :func:`mempulse.operators.states.wait_states`, one narrow row per
-included link or unlinked transaction. :func:`kind_totals` folds it into one row per kind with a
-single partial/final aggregation, so the seven-odd kinds never concentrate raw rows in one task
-however skewed they are. The per-kind results are bounded by the number of kinds; joining them
+distinct link (standing for its ``n`` copies) or unlinked transaction. :func:`kind_totals` folds
+it into one row per kind with a single partial/final aggregation, so the seven-odd kinds never
+concentrate raw rows in one task however skewed they are. The per-kind results are bounded by the number of kinds; joining them
 back (for the histogram) is a broadcast of at most a few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mempulse.functions.scalars import kind_order, micros_to_seconds, wait_bucket
 
 N_BUCKETS = 50
 
+STATE_NAMES = ("forgotten", "mempool", "unseen", "confirmed")
+
+
+def _weighted(cond: Column) -> Column:
+    """Number of state rows meeting ``cond``, each row counting as its ``n`` copies."""
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+
+def _weighted_us(us: Column) -> Column:
+    """Exact total of ``us`` over the copies; a bigint sum of week-long waits overflows after
+    ~15 million links, so the products and the sum are decimals."""
+    return F.sum(us.cast("decimal(20,0)") * F.col("n").cast("decimal(18,0)"))
+
 
 def kind_totals(states: DataFrame) -> DataFrame:
     """Counts, exact wait sum and longest wait per kind (NULL kind as its own group)."""
     st = F.col("state")
     inc = F.col("included")
+    fee_ok = inc & F.coalesce(F.col("extra"), F.lit(False)) & F.col("fee").isNotNull()
     return states.groupBy("kind").agg(
-        F.count_if(inc).alias("n_included"),
-        F.count("conf_us").alias("n_waits"),
-        # An exact sum: a bigint sum of week-long waits overflows after ~15 million links.
-        F.sum(F.col("conf_us").cast("decimal(38,0)")).alias("sum_us"),
+        _weighted(inc).alias("n_included"),
+        _weighted(F.col("conf_us").isNotNull()).alias("n_waits"),
+        _weighted_us(F.col("conf_us")).alias("sum_us"),
         F.max("conf_us").alias("max_us"),
-        F.avg(F.when(inc & F.coalesce(F.col("extra"), F.lit(False)), F.col("fee"))).alias("avg_fee"),
-        F.count_if(st == "forgotten").alias("forgotten"),
-        F.count_if(st == "mempool").alias("mempool"),
-        F.count_if(st == "unseen").alias("unseen"),
-        F.count_if(st == "confirmed").alias("confirmed"),
+        (F.sum(F.when(fee_ok, F.col("fee").cast("double") * F.col("n")))
+         / F.sum(F.when(fee_ok, F.col("n")))).alias("avg_fee"),
+        *[_weighted(st == s).alias(s) for s in STATE_NAMES],
     )
 
 
@@ -62,9 +73,6 @@ def summary(conf_time: DataFrame, fee: DataFrame) -> DataFrame:
     )
 
 
-STATE_NAMES = ("forgotten", "mempool", "unseen", "confirmed")
-
-
 def state_counts(totals: DataFrame) -> DataFrame:
     """One zero-filled row per kind with at least one forgotten, waiting, unseen or confirmed row."""
     any_state = F.greatest(*[F.col(s) for s in STATE_NAMES]) > 0
@@ -119,14 +127,14 @@ def _histogram_cells(states: DataFrame, totals: DataFrame, n: int) -> DataFrame:
     maxes = totals.where(F.col("kind").isNotNull() & F.col("max_us").isNotNull()).select(
         "kind", "max_us"
     )
-    conf = states.where(F.col("state") == "confirmed").select("kind", "conf_us")
+    conf = states.where(F.col("state") == "confirmed").select("kind", "conf_us", "n")
     # The per-kind maxima are bounded by the number of kinds: a safe broadcast.
     return (
         conf.join(F.broadcast(maxes), "kind")
         .groupBy("kind", wait_bucket("conf_us", "max_us", n).alias("col"))
         .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.count_if(F.col("conf_us") > F.col("max_us")).alias("_over"),
+            F.sum("n").alias("count"),
+            _weighted(F.col("conf_us") > F.col("max_us")).alias("_over"),
         )
     )
 
@@ -194,7 +202,7 @@ def conf_rates_by_day(states: DataFrame) -> DataFrame:
     """
     st = F.col("state")
     counts = states.groupBy(F.to_date("firstseen").alias("day"), "kind").agg(
-        *[F.count_if(st == s).alias(s) for s in STATE_NAMES]
+        *[_weighted(st == s).alias(s) for s in STATE_NAMES]
     )
     return counts.where(F.greatest(*[F.col(s) for s in STATE_NAMES]) > 0)
 
@@ -225,10 +233,11 @@ def fee_rate_waits(states: DataFrame, edges: tuple[float, ...] = FEE_RATE_EDGES)
     rows = states.where(
         F.col("included") & F.coalesce(F.col("extra"), F.lit(False)) & F.col("conf_us").isNotNull()
     ).select("kind", floor.alias("band_floor"), ceil.alias("band_ceil"), rate.alias("_rate"),
-             "conf_us")
+             "conf_us", "n")
     return rows.groupBy("kind", "band_floor", "band_ceil").agg(
-        F.count(F.lit(1)).alias("links"),
-        (F.sum(F.col("conf_us").cast("decimal(38,0)")).cast("double") / F.count("conf_us")
+        F.sum("n").alias("links"),
+        (_weighted_us(F.col("conf_us")).cast("double") / F.sum("n")
          / F.lit(1_000_000.0)).alias("avg_wait"),
-        F.avg("_rate").alias("avg_rate"),
+        (F.sum(F.col("_rate") * F.col("n"))
+         / F.sum(F.when(F.col("_rate").isNotNull(), F.col("n")))).alias("avg_rate"),
     )

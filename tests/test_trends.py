@@ -102,3 +102,22 @@ def test_kind_mismatch(spark):
         (b"i", None, "pubkeyhash"),           # NULL stored kind
         (b"k", "bulletin", "pubkeyhash"),
     ]
+
+
+def test_hot_link_copies_count_in_full(spark):
+    # One made-up transaction relinked 20,000 times to one block next to a few ordinary links.
+    txs, relations, blocks = _ledger(spark)
+    hot = spark.createDataFrame([(b"a", B1)] * 20_000 + [(b"e", B2)] * 3, RELATIONS)
+    st = states.wait_states(txs, relations.unionByName(hot), blocks, AS_OF)
+    totals = {r.kind: r for r in stats.kind_totals(st).collect()}
+    ph = totals["pubkeyhash"]
+    # a: 2 + 20,000 confirmed links of 10 h; b, c: one each of 10 h; d: one unseen of 0 h.
+    assert (ph.n_included, ph.confirmed, ph.unseen, ph.mempool) == (20_005, 20_004, 1, 1)
+    assert ph.sum_us == 20_004 * 10 * 3600 * 1_000_000
+    ms = totals["multisig"]
+    # e, f, g link to B1 (80 h); e's three copies to B2 wait 70 h.
+    assert (ms.n_included, ms.confirmed) == (6, 6)
+    assert ms.sum_us == (3 * 80 + 3 * 70) * 3600 * 1_000_000
+    assert ms.avg_fee == 2000.0  # only e's four links have a known fee
+    hist = stats.conf_time_histogram(st, stats.kind_totals(st))
+    assert sum(r["count"] for r in hist.where("kind = 'pubkeyhash'").collect()) == 20_004
