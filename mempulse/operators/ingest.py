@@ -257,14 +257,27 @@ def new_txouts(winners: DataFrame, stored_txouts: DataFrame) -> DataFrame:
     return rows.join(stored_txouts.select("txid", "vout"), ["txid", "vout"], "left_anti")
 
 
-def new_relations(valid: DataFrame) -> DataFrame:
-    """One link per distinct ``seq`` of a valid in-block sighting (repeats across seqs kept)."""
-    return (
+def new_relations(
+    valid: DataFrame, stored: DataFrame | None = None, distinct: bool = False
+) -> DataFrame:
+    """One link per distinct ``seq`` of a valid in-block sighting (repeats across seqs kept).
+
+    The ledger records every sighting of a transaction in a block, so repeats inflate counts and
+    weight the means. With ``distinct`` a link is appended only once per ``(txid, block)``: not
+    when ``stored`` (the relations already kept) holds it, nor twice from one batch.
+    """
+    links = (
         valid.where(F.col("block_hash").isNotNull())
         .select("seq", "txid", F.col("block_hash").alias("block"))
         .dropDuplicates(["seq"])
         .select("txid", "block")
     )
+    if not distinct:
+        return links
+    links = links.dropDuplicates(["txid", "block"])
+    if stored is not None:
+        links = links.join(stored.select("txid", "block"), ["txid", "block"], "left_anti")
+    return links
 
 
 def new_blocks(block_sightings: DataFrame, stored_blocks: DataFrame) -> DataFrame:

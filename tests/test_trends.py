@@ -121,3 +121,18 @@ def test_hot_link_copies_count_in_full(spark):
     assert ms.avg_fee == 2000.0  # only e's four links have a known fee
     hist = stats.conf_time_histogram(st, stats.kind_totals(st))
     assert sum(r["count"] for r in hist.where("kind = 'pubkeyhash'").collect()) == 20_004
+
+
+def test_distinct_links_append_once(spark):
+    from mempulse.operators.ingest import new_relations
+
+    # Made-up valid sightings: two of (a, B1) under different seqs, one of (b, B1), one pool.
+    valid = spark.createDataFrame(
+        [(1, b"a", B1), (2, b"a", B1), (2, b"a", B1), (3, b"b", B1), (4, b"c", None)],
+        "seq long, txid binary, block_hash binary",
+    )
+    stored = spark.createDataFrame([(b"b", B1)], RELATIONS)
+    every = sorted(tuple(r) for r in new_relations(valid).collect())
+    assert every == [(b"a", B1), (b"a", B1), (b"b", B1)]
+    once = sorted(tuple(r) for r in new_relations(valid, stored, distinct=True).collect())
+    assert once == [(b"a", B1)]
