@@ -166,9 +166,11 @@ def register_functions_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -
     # One SQL statement per kind (kinds are a short fixed list), unioned into one plan.
     parts = [
         f"""SELECT s.*, max_conftime('{k}') AS max_conftime,
-                   (SELECT count(*) FROM conf_time_histogram('{k}')) AS buckets,
-                   (SELECT coalesce(sum(count), 0) FROM conf_time_histogram('{k}')) AS counted
-            FROM conf_time_stats('{k}') s"""
+                   coalesce(h.buckets, 0) AS buckets, coalesce(h.counted, 0) AS counted
+            FROM conf_time_stats('{k}') s
+            LEFT JOIN (SELECT '{k}' AS kind, count(*) AS buckets, sum(count) AS counted
+                       FROM conf_time_histogram('{k}')) h
+              ON h.kind = s.kind"""
         for k in (k.replace("'", "''") for k in kinds)
     ]
     return spark.sql(" UNION ALL ".join(parts))
