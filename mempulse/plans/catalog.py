@@ -151,7 +151,10 @@ def register_functions_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -
     """Call the SQL functions for every stored kind: the histogram summary of each, as SQL gives it.
 
     One row per non-NULL kind of ``txs`` with its ``conf_time_stats`` and ``max_conftime``,
-    plus the number of histogram rows and counted links from ``conf_time_histogram``.
+    plus the number of histogram rows and counted links from ``conf_time_histogram``. The
+    functions take one kind each, so the job fetches the stored kinds (ingest admits only the
+    seven declared ones) and unions one statement per kind; the statistics jobs compute every
+    kind in one pass instead.
     """
     ledger = read_ledger(spark, root)
     register_views(spark, ledger, as_of)
