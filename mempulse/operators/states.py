@@ -35,6 +35,33 @@ def lastweek(txs: DataFrame, as_of: datetime | str, week: timedelta = WEEK) -> D
     return txs.where(F.col("firstseen") > ntz(start))
 
 
+def block_gaps(blocks: DataFrame) -> DataFrame:
+    """Each block with ``gap_us``, microseconds since the previous announced block.
+
+    Blocks are ordered by ``(firstseen, hash)``; a competing block announced at the same instant
+    has gap 0 and the earliest block has none (NULL), as do blocks without a time. The
+    previous block is found by a window per calendar day, and a day's first block looks up the
+    last block of the latest earlier day in a table of one row per day, so no window ever
+    spans all blocks in one task.
+    """
+    from pyspark.sql import Window
+
+    timed = blocks.where(F.col("firstseen").isNotNull()).select(
+        "hash", "firstseen", F.to_date("firstseen").alias("_day")
+    )
+    in_day = Window.partitionBy("_day").orderBy("firstseen", "hash")
+    days = timed.groupBy("_day").agg(F.max("firstseen").alias("_last"))
+    # One row per day with blocks: the window over days is as small as the calendar span.
+    earlier = days.select(
+        "_day", F.lag("_last").over(Window.orderBy("_day")).alias("_prev_day_last")
+    )
+    prev = timed.select(
+        "hash", "firstseen", "_day", F.lag("firstseen").over(in_day).alias("_prev_in_day")
+    ).join(F.broadcast(earlier), "_day", "left")
+    gap = micros_between(F.coalesce("_prev_in_day", "_prev_day_last"), "firstseen")
+    return blocks.join(prev.select("hash", gap.alias("gap_us")), "hash", "left")
+
+
 def _unlinked(txs: DataFrame, relations: DataFrame) -> DataFrame:
     # A link to any block counts, known or not, so the anti-join uses relations alone. Repeated
     # links collapse map-side first: the distinct is partitioned on txid as the join needs, so
@@ -117,6 +144,7 @@ def wait_states(
     horizon: timedelta = HORIZON,
     eps_us: int = EPS_US,
     keep: tuple[str, ...] = (),
+    keep_block: tuple[str, ...] = (),
 ) -> DataFrame:
     """One narrow table behind every statistic: ``kind, extra, fee, included, conf_us, state, n``.
 
@@ -131,7 +159,8 @@ def wait_states(
     transaction gives one row (``n`` = 1) with state ``mempool`` or ``forgotten``. Links to
     unknown blocks, waits that cannot be computed and rows exactly on a bound keep a NULL state.
     Only five narrow columns leave the scan of ``txs`` (never ``raw``), plus any other ``txs``
-    columns named in ``keep``, which are carried to the output after ``kind``.
+    columns named in ``keep``, which are carried to the output after ``kind``; ``blocks``
+    columns named in ``keep_block`` follow them (NULL where no known block is linked).
     """
     t = to_datetime(as_of)
     base = ["txid", "kind", "firstseen", "extra", "fee"]
@@ -140,11 +169,12 @@ def wait_states(
         F.col("hash").alias("block"),
         F.col("firstseen").alias("_block_seen"),
         F.lit(True).alias("_known"),
+        *keep_block,
     )
     links = (
         relations.groupBy("txid", "block").agg(F.count(F.lit(1)).alias("_n"))
         .join(known, "block", "left")
-        .select("txid", F.lit(True).alias("_linked"), "_known", "_block_seen", "_n")
+        .select("txid", F.lit(True).alias("_linked"), "_known", "_block_seen", "_n", *keep_block)
     )
     joined = tx.join(links, "txid", "left")
     linked = F.col("_linked").isNotNull()
@@ -160,6 +190,7 @@ def wait_states(
     return joined.select(
         "kind",
         *keep,
+        *keep_block,
         "extra",
         "fee",
         inc.alias("included"),

@@ -222,14 +222,7 @@ def fee_rate_waits(states: DataFrame, edges: tuple[float, ...] = FEE_RATE_EDGES)
     zero and negative waits included, as in the mean-wait statistic.
     """
     rate = F.when(F.col("size") > 0, F.col("fee").cast("double") / F.col("size"))
-    lows = (0.0, *edges)
-    floor = F.lit(None).cast("double")
-    ceil = F.lit(None).cast("double")
-    for i, low in enumerate(lows):
-        top = lows[i + 1] if i + 1 < len(lows) else None
-        inside = rate >= low
-        floor = F.when(inside, F.lit(low)).otherwise(floor)
-        ceil = F.when(inside, F.lit(top).cast("double")).otherwise(ceil)
+    floor, ceil = _bands(rate, edges)
     rows = states.where(
         F.col("included") & F.coalesce(F.col("extra"), F.lit(False)) & F.col("conf_us").isNotNull()
     ).select("kind", floor.alias("band_floor"), ceil.alias("band_ceil"), rate.alias("_rate"),
@@ -241,3 +234,45 @@ def fee_rate_waits(states: DataFrame, edges: tuple[float, ...] = FEE_RATE_EDGES)
         (F.sum(F.col("_rate") * F.col("n"))
          / F.sum(F.when(F.col("_rate").isNotNull(), F.col("n")))).alias("avg_rate"),
     )
+
+
+# Block gap band edges in minutes: a band runs from one edge up to the next.
+GAP_EDGES_MIN = (1.0, 2.0, 5.0, 10.0, 20.0, 40.0)
+
+
+def _bands(value: Column, edges: tuple[float, ...]) -> tuple[Column, Column]:
+    """Lower and upper edge of the band ``[edge_i, edge_i+1)`` holding ``value``: 0 below the
+    first edge, NULL above the last (upper) and for negative or NULL values (both)."""
+    lows = (0.0, *edges)
+    floor = F.lit(None).cast("double")
+    ceil = F.lit(None).cast("double")
+    for i, low in enumerate(lows):
+        top = lows[i + 1] if i + 1 < len(lows) else None
+        inside = value >= low
+        floor = F.when(inside, F.lit(low)).otherwise(floor)
+        ceil = F.when(inside, F.lit(top).cast("double")).otherwise(ceil)
+    return floor, ceil
+
+
+def wait_by_block_gap(states: DataFrame, edges_min: tuple[float, ...] = GAP_EDGES_MIN) -> DataFrame:
+    """Mean wait per kind and band of the gap between a link's block and the block before it.
+
+    ``states`` is :func:`mempulse.operators.states.wait_states` over blocks carrying ``gap_us``
+    (:func:`mempulse.operators.states.block_gaps`), kept with ``keep_block=("gap_us",)``. Every
+    included link counts, zero and negative waits too, weighted by its copies; links to the
+    earliest block (no gap) form the band with NULL bounds. A long wait in a short-gap band
+    points at a low fee rather than a slow block.
+    """
+    minutes = F.col("gap_us").cast("double") / F.lit(60_000_000.0)
+    floor, ceil = _bands(minutes, edges_min)
+    rows = states.where(F.col("included") & F.col("conf_us").isNotNull()).select(
+        "kind", floor.alias("gap_floor_min"), ceil.alias("gap_ceil_min"), "conf_us", "gap_us", "n"
+    )
+    return rows.groupBy("kind", "gap_floor_min", "gap_ceil_min").agg(
+        F.sum("n").alias("links"),
+        (_weighted_us(F.col("conf_us")).cast("double") / F.sum("n")
+         / F.lit(1_000_000.0)).alias("avg_wait"),
+        (_weighted_us(F.col("gap_us")).cast("double")
+         / F.sum(F.when(F.col("gap_us").isNotNull(), F.col("n")))
+         / F.lit(1_000_000.0)).alias("avg_gap"),
+    )

@@ -230,3 +230,11 @@ def kind_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored transactions whose stored kind disagrees with their output class counts."""
     lg = read_ledger(spark, root)
     return quality.kind_mismatch(lg.txs, lg.tx_features)
+
+
+def wait_by_block_gap_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Mean wait per kind against the gap since the block announced before the link's block."""
+    lg = read_ledger(spark, root)
+    blocks = states.block_gaps(lg.blocks)
+    st = states.wait_states(lg.txs, lg.relations, blocks, as_of, keep_block=("gap_us",))
+    return stats.wait_by_block_gap(st)

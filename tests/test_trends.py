@@ -136,3 +136,18 @@ def test_distinct_links_append_once(spark):
     assert every == [(b"a", B1), (b"a", B1), (b"b", B1)]
     once = sorted(tuple(r) for r in new_relations(valid, stored, distinct=True).collect())
     assert once == [(b"a", B1)]
+
+
+def test_block_gaps_cross_days_and_ties(spark):
+    # Made-up announcements: two competing blocks at one instant, a gap across midnight, and a
+    # block without a time.
+    t0 = datetime(2026, 6, 9, 23, 50)
+    rows = [
+        (b"b1", t0, None),
+        (b"b2", t0 + timedelta(minutes=15), None),                   # next day, 15 min later
+        (b"b3", t0 + timedelta(minutes=15), None),                   # competing, same instant
+        (b"b4", t0 + timedelta(minutes=15, seconds=90), None),
+        (b"b5", None, None),
+    ]
+    got = {r.hash: r.gap_us for r in states.block_gaps(spark.createDataFrame(rows, BLOCKS)).collect()}
+    assert got == {b"b1": None, b"b2": 15 * 60_000_000, b"b3": 0, b"b4": 90_000_000, b"b5": None}
