@@ -276,3 +276,26 @@ def wait_by_block_gap(states: DataFrame, edges_min: tuple[float, ...] = GAP_EDGE
          / F.sum(F.when(F.col("gap_us").isNotNull(), F.col("n")))
          / F.lit(1_000_000.0)).alias("avg_gap"),
     )
+
+
+def fee_rate_by_day(states: DataFrame) -> DataFrame:
+    """Mean offered fee rate and mean wait per day of first sighting and kind.
+
+    ``states`` is :func:`mempulse.operators.states.wait_states` kept with ``firstseen`` and
+    ``size``. Over included links whose fee lookup succeeded and whose size is positive, each
+    weighted by its copies: ``links``, ``avg_rate`` in satoshis per byte and the exact
+    ``avg_wait`` in seconds. Read beside the day's waiting counts, it shows whether the fees
+    offered follow the backlog.
+    """
+    ok = (F.col("included") & F.coalesce(F.col("extra"), F.lit(False))
+          & (F.col("size") > 0) & F.col("fee").isNotNull() & F.col("conf_us").isNotNull())
+    rate = F.col("fee").cast("double") / F.col("size")
+    rows = states.where(ok).select(
+        F.to_date("firstseen").alias("day"), "kind", rate.alias("_rate"), "conf_us", "n"
+    )
+    return rows.groupBy("day", "kind").agg(
+        F.sum("n").alias("links"),
+        (F.sum(F.col("_rate") * F.col("n")) / F.sum("n")).alias("avg_rate"),
+        (_weighted_us(F.col("conf_us")).cast("double") / F.sum("n")
+         / F.lit(1_000_000.0)).alias("avg_wait"),
+    )

@@ -238,3 +238,10 @@ def wait_by_block_gap_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) ->
     blocks = states.block_gaps(lg.blocks)
     st = states.wait_states(lg.txs, lg.relations, blocks, as_of, keep_block=("gap_us",))
     return stats.wait_by_block_gap(st)
+
+
+def fee_rate_by_day_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Mean offered fee rate and mean wait per kind for each day of first sighting."""
+    lg = read_ledger(spark, root)
+    st = states.wait_states(lg.txs, lg.relations, lg.blocks, as_of, keep=("firstseen", "size"))
+    return stats.fee_rate_by_day(st)

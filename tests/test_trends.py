@@ -151,3 +151,15 @@ def test_block_gaps_cross_days_and_ties(spark):
     ]
     got = {r.hash: r.gap_us for r in states.block_gaps(spark.createDataFrame(rows, BLOCKS)).collect()}
     assert got == {b"b1": None, b"b2": 15 * 60_000_000, b"b3": 0, b"b4": 90_000_000, b"b5": None}
+
+
+def test_fee_rate_by_day_weights_copies(spark):
+    txs, relations, blocks = _ledger(spark)
+    st = states.wait_states(txs, relations, blocks, AS_OF, keep=("firstseen", "size"))
+    got = {(str(r.day), r.kind): (r.links, round(r.avg_rate, 9), round(r.avg_wait, 6))
+           for r in stats.fee_rate_by_day(st).collect()}
+    # a (twice, rate 1.0), b (0.99) and d (-2.0, wait 0) on 06-09; c has no size; e on 06-06.
+    assert got == {
+        ("2026-06-09", "pubkeyhash"): (4, round((1.0 + 1.0 + 0.99 - 2.0) / 4, 9), 27000.0),
+        ("2026-06-06", "multisig"): (1, 200.0, 288000.0),
+    }
