@@ -198,3 +198,80 @@ def wait_states(
         state.alias("state"),
         F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("n"),
     )
+
+
+HOUR_US = 3_600_000_000
+
+
+def backlog_by_hour(
+    txs: DataFrame,
+    relations: DataFrame,
+    blocks: DataFrame,
+    as_of: datetime | str,
+    week: timedelta = WEEK,
+    horizon: timedelta = HORIZON,
+) -> DataFrame:
+    """Transactions waiting at each whole hour of the week before ``as_of``, per kind.
+
+    A transaction waits at instant ``h`` when ``firstseen <= h < end``, where ``end`` is the
+    earliest of its first known block's time and ``firstseen + horizon`` (after which an unmined
+    transaction counts as forgotten). Transactions whose only links name unknown blocks, and
+    those whose block came no later than their first sighting, never wait. The marks are
+    ``as_of - week`` and every hour after it up to ``as_of``.
+
+    Each transaction becomes a +1 at the first mark at or after ``firstseen`` and a -1 at the
+    first mark at or after ``end``; the events are summed per ``(kind, mark)`` map-side, and a
+    running sum per kind over its marks gives the counts. Repeated links collapse before the
+    join on ``txid``; no step holds more than one kind's marks.
+    """
+    from pyspark.sql import Window
+
+    t = to_datetime(as_of)
+    start = t - week
+    n_marks = int((t - start) // timedelta(hours=1))
+    known = blocks.select(F.col("hash").alias("block"), F.col("firstseen").alias("_bs"))
+    ends = (
+        relations.select("txid", "block").distinct()
+        .join(known, "block", "left")
+        .groupBy("txid").agg(F.min("_bs").alias("_end"))
+    )
+    tx = txs.where(
+        (F.col("firstseen") > ntz(start - horizon)) & (F.col("firstseen") <= ntz(t))
+    ).select("txid", "kind", "firstseen")
+    # Linked transactions whose blocks are all unknown have a NULL end and are left out.
+    linked_unknown = F.col("_linked") & F.col("_end").isNull()
+    joined = tx.join(ends.withColumn("_linked", F.lit(True)), "txid", "left").where(
+        ~F.coalesce(linked_unknown, F.lit(False))
+    )
+    cap = F.timestamp_add("HOUR", F.lit(int(horizon / timedelta(hours=1))), F.col("firstseen"))
+    stop = F.when(F.col("_end").isNull() | (F.col("_end") > cap), cap).otherwise(F.col("_end"))
+    origin = ntz(start)
+
+    def mark(ts):
+        us = micros_between(origin, ts)
+        return F.greatest(F.lit(0).cast("long"),
+                          F.call_function("div", us + F.lit(HOUR_US - 1), F.lit(HOUR_US)))
+
+    rows = joined.where(stop > F.col("firstseen")).select(
+        "kind", mark(F.col("firstseen")).alias("_in"), mark(stop).alias("_out")
+    )
+    events = rows.select("kind", F.explode(F.array(
+        F.struct(F.col("_in").alias("k"), F.lit(1).alias("d")),
+        F.struct(F.col("_out").alias("k"), F.lit(-1).alias("d")),
+    )).alias("e")).select("kind", "e.k", "e.d")
+    deltas = events.where(F.col("k") <= n_marks).groupBy("kind", "k").agg(
+        F.sum("d").alias("_delta")
+    )
+    # Every kept transaction enters at a mark up to as_of, so the deltas name every kind.
+    grid = deltas.select("kind").distinct().select(
+        "kind", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_marks).cast("long"))).alias("k")
+    )
+    filled = grid.join(
+        deltas, grid["kind"].eqNullSafe(deltas["kind"]) & (grid["k"] == deltas["k"]), "left"
+    ).select(grid["kind"], grid["k"], F.coalesce("_delta", F.lit(0)).alias("_delta"))
+    running = Window.partitionBy("kind").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(
+        F.timestamp_add("HOUR", F.col("k").cast("int"), origin).alias("hour"),
+        "kind",
+        F.sum("_delta").over(running).cast("long").alias("waiting"),
+    )

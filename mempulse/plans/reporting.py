@@ -245,3 +245,9 @@ def fee_rate_by_day_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> D
     lg = read_ledger(spark, root)
     st = states.wait_states(lg.txs, lg.relations, lg.blocks, as_of, keep=("firstseen", "size"))
     return stats.fee_rate_by_day(st)
+
+
+def backlog_by_hour_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Transactions waiting per kind at each whole hour of the week before ``as_of``."""
+    lg = read_ledger(spark, root)
+    return states.backlog_by_hour(lg.txs, lg.relations, lg.blocks, as_of)

@@ -163,3 +163,39 @@ def test_fee_rate_by_day_weights_copies(spark):
         ("2026-06-09", "pubkeyhash"): (4, round((1.0 + 1.0 + 0.99 - 2.0) / 4, 9), 27000.0),
         ("2026-06-06", "multisig"): (1, 200.0, 288000.0),
     }
+
+
+def test_backlog_marks_caps_and_exclusions(spark):
+    # Made-up transactions around the marks of the week before AS_OF (2026-06-04 to 06-11).
+    def d(*a):
+        return datetime(2026, *a)
+
+    txs = _txs(spark, [
+        (b"on-mark", "multisig", d(6, 10, 10), 1, False, 0),            # block at 12:30
+        (b"early", "pubkeyhash", d(6, 3, 23, 30), 1, False, 0),         # unlinked, capped at 72 h
+        (b"last", "pubkeyhash", d(6, 10, 23, 59, 59), 1, False, 0),     # waits at the last mark
+        (b"unknown", "scripthash", d(6, 9), 1, False, 0),               # linked to no known block
+        (b"negative", "scripthash", d(6, 9, 5), 1, False, 0),           # block before sighting
+        (b"same", "scripthash", d(6, 9, 6), 1, False, 0),               # block at the same instant
+    ])
+    blocks = spark.createDataFrame(
+        [(b"B1", d(6, 10, 12, 30), None), (b"B2", d(6, 9, 4), None), (b"B3", d(6, 9, 6), None)],
+        BLOCKS,
+    )
+    relations = spark.createDataFrame(
+        [(b"on-mark", b"B1"), (b"on-mark", b"B1"), (b"unknown", b"nowhere"),
+         (b"negative", b"B2"), (b"same", b"B3")],
+        RELATIONS,
+    )
+    rows = states.backlog_by_hour(txs, relations, blocks, AS_OF).collect()
+    waiting = {}
+    for r in rows:
+        waiting.setdefault(r.kind, {})[r.hour] = r.waiting
+    assert set(waiting) == {"multisig", "pubkeyhash"}
+    assert all(len(marks) == 169 for marks in waiting.values())
+    start = d(6, 4)
+    want_ms = {d(6, 10, 10), d(6, 10, 11), d(6, 10, 12)}
+    want_pk = {start + timedelta(hours=k) for k in range(72)} | {AS_OF}
+    assert {h for h, n in waiting["multisig"].items() if n} == want_ms
+    assert {h for h, n in waiting["pubkeyhash"].items() if n} == want_pk
+    assert max(waiting["multisig"].values()) == 1 and max(waiting["pubkeyhash"].values()) == 1
