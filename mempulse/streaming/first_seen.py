@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mempulse.functions.scalars import tx_id
+from mempulse.operators.keys import absent_from
 from mempulse.sources.store import TableStore
 
 FIRST_SEEN = T.StructType([
@@ -34,8 +35,8 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 
 def emit_first_seen(store: TableStore, batch: DataFrame, commit_id: str) -> None:
-    emitted = store.read("first_seen", FIRST_SEEN).select("txid")
-    new = first_arrivals(batch).join(emitted, "txid", "left_anti")
+    emitted = store.read("first_seen", FIRST_SEEN)
+    new = absent_from(first_arrivals(batch), emitted, "txid")
     store.commit(commit_id, {"first_seen": new.select(*FIRST_SEEN.fieldNames())})
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from mempulse.functions.scalars import micros_between
 from mempulse.operators import ingest as ops
+from mempulse.operators.keys import absent_from
 from mempulse.operators.states import forgotten, mempool
 from mempulse.sources.store import TableStore
 
@@ -47,7 +48,7 @@ def collect_late_links(
         .join(cands.select("txid"), "txid", "left_semi")
     )
     done = store.read("late_links", LATE_LINKS).select("seq")
-    late = late.join(done, "seq", "left_anti")
+    late = absent_from(late, done, "seq")
     store.commit(commit_id, {"late_links": late, "relations": late.select("txid", "block")})
 
 

@@ -199,3 +199,25 @@ def test_backlog_marks_caps_and_exclusions(spark):
     assert {h for h, n in waiting["multisig"].items() if n} == want_ms
     assert {h for h, n in waiting["pubkeyhash"].items() if n} == want_pk
     assert max(waiting["multisig"].values()) == 1 and max(waiting["pubkeyhash"].values()) == 1
+
+
+def test_absent_from_matches_anti_join_on_both_paths(spark):
+    from mempulse.operators.keys import absent_from
+
+    # Made-up new rows (repeats and a NULL key) against a made-up stored key table.
+    rows = spark.createDataFrame(
+        [(b"a", 0, 1), (b"a", 1, 2), (b"b", 0, 3), (b"b", 0, 4), (None, 0, 5), (b"c", None, 6)],
+        "txid binary, vout int, n int",
+    )
+    stored = spark.createDataFrame(
+        [(b"a", 0), (b"a", 0), (b"b", 0), (b"z", 9), (None, 0)], "txid binary, vout int"
+    )
+    brute = {
+        r.n for r in rows.collect()
+        if not any(r.txid is not None and r.vout is not None
+                   and (r.txid, r.vout) == (s.txid, s.vout) for s in stored.collect())
+    }
+    for limit in (1_000, 0):
+        got = {r.n for r in absent_from(rows, stored, ["txid", "vout"], max_broadcast=limit).collect()}
+        assert got == brute == {2, 5, 6}
+    assert {r.n for r in absent_from(rows, stored, "txid").collect()} == {5, 6}
