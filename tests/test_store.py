@@ -46,7 +46,7 @@ def test_failed_attempt_is_invisible_and_recovery_matches_one_run(spark):
     assert _tables(broken) == _tables(clean)
 
 
-def test_ingest_tables_match_reference(spark):
+def test_ingest_tables_match_their_sql(spark):
     root = scale_dir("odd")
     store = ledger_store(spark, tempfile.mkdtemp(prefix="run-"), root)
     ingest(store, read_feeds(spark, root), "landed")
