@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mempulse.functions.scalars import kind_order, micros_to_seconds, wait_bucket
+from mempulse.functions.scalars import kind_order, micros_between, micros_to_seconds, wait_bucket
 
 N_BUCKETS = 50
 
@@ -299,3 +299,42 @@ def fee_rate_by_day(states: DataFrame) -> DataFrame:
         (_weighted_us(F.col("conf_us")).cast("double") / F.sum("n")
          / F.lit(1_000_000.0)).alias("avg_wait"),
     )
+
+
+def block_contents(txs: DataFrame, relations: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per stored block: what was seen inside it and how long it had waited.
+
+    ``links`` counts every relations row naming the block (repeats included); ``txs`` the
+    distinct stored transactions linked to it, with their total ``bytes``, the total ``fees`` of
+    those whose fee lookup succeeded, and ``avg_wait`` in seconds from first sighting to the
+    block (exact; zero and negative waits included). A block without links has zero counts and
+    NULL sums. Links are grouped map-side by block and by ``(txid, block)`` before any join, so a
+    crowded block or a relinked transaction is combined before the shuffle.
+    """
+    links = relations.groupBy("block").agg(F.count(F.lit(1)).alias("links"))
+    pairs = relations.select("txid", "block").distinct()
+    b = blocks.select(F.col("hash").alias("block"), F.col("firstseen").alias("_bs"))
+    per_tx = (
+        pairs.join(txs.select("txid", "firstseen", "size", "fee", "extra"), "txid")
+        .join(b, "block")
+        .select("block", "size", F.when(F.col("extra"), F.col("fee")).alias("_fee"),
+                micros_between("firstseen", "_bs").alias("_wait"))
+    )
+    inside = per_tx.groupBy("block").agg(
+        F.count(F.lit(1)).alias("txs"),
+        F.sum("size").cast("long").alias("bytes"),
+        F.sum("_fee").alias("fees"),
+        (F.sum(F.col("_wait").cast("decimal(38,0)")).cast("double") / F.count("_wait")
+         / F.lit(1_000_000.0)).alias("avg_wait"),
+    )
+    return (
+        blocks.select("hash", "firstseen")
+        .join(links.withColumnRenamed("block", "hash"), "hash", "left")
+        .join(inside.withColumnRenamed("block", "hash"), "hash", "left")
+        .select(
+            "hash", "firstseen",
+            F.coalesce("txs", F.lit(0)).cast("long").alias("txs"),
+            F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+            "bytes", "fees", "avg_wait",
+        )
+    )

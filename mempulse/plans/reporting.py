@@ -251,3 +251,9 @@ def backlog_by_hour_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> D
     """Transactions waiting per kind at each whole hour of the week before ``as_of``."""
     lg = read_ledger(spark, root)
     return states.backlog_by_hour(lg.txs, lg.relations, lg.blocks, as_of)
+
+
+def block_contents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored block: linked transactions, links, bytes, known fees and mean wait."""
+    lg = read_ledger(spark, root)
+    return stats.block_contents(lg.txs, lg.relations, lg.blocks)

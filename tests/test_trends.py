@@ -221,3 +221,19 @@ def test_absent_from_matches_anti_join_on_both_paths(spark):
         got = {r.n for r in absent_from(rows, stored, ["txid", "vout"], max_broadcast=limit).collect()}
         assert got == brute == {2, 5, 6}
     assert {r.n for r in absent_from(rows, stored, "txid").collect()} == {5, 6}
+
+
+def test_block_contents_counts_distinct_transactions(spark):
+    # The made-up ledger above plus B3, a block nobody links to, and a link to an unstored txid.
+    txs, relations, blocks = _ledger(spark)
+    blocks = blocks.unionByName(spark.createDataFrame([(b"B3", AS_OF, None)], BLOCKS))
+    relations = relations.unionByName(spark.createDataFrame([(b"ghost", B1)], RELATIONS))
+    got = {r.hash: (r.txs, r.links, r.bytes, r.fees,
+                    None if r.avg_wait is None else round(r.avg_wait, 6))
+           for r in stats.block_contents(txs, relations, blocks).collect()}
+    # B1: a (twice), b, c, e, f, g, j and ghost; j is stored, ghost is not.
+    waits_b1 = [10, 10, 10, 80, 80, 80, 9 * 24 - 20]
+    assert got[B1] == (7, 9, 100 + 100 + 0 + 10 + 10 + 10 + 250, 100 + 99 + 500 + 2000 + 1,
+                       round(sum(waits_b1) * 3600 / 7, 6))
+    assert got[B2] == (1, 1, 10, -20, 0.0)
+    assert got[b"B3"] == (0, 0, None, None, None)
