@@ -66,9 +66,19 @@ def micros_to_seconds(us: Column | str) -> Column:
     return _col(us).cast("double") / F.lit(1_000_000.0)
 
 
+_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def decimal_text_to_double(text: Column | str) -> Column:
+    """A double from text that is a decimal number and nothing else; otherwise NULL."""
+    return F.when(_col(text).rlike(_DECIMAL), _col(text).try_cast("double"))
+
+
 def utc_text_to_ntz(text: Column | str) -> Column:
     """Parse ISO-8601 text (``...Z``) to a ``timestamp_ntz`` in UTC; NULL when unparsable."""
-    instant = F.try_to_timestamp(_col(text))
+    whole = _col(text).rlike(_ISO_INSTANT)
+    instant = F.when(whole, F.try_to_timestamp(_col(text)))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 
@@ -100,7 +110,8 @@ def _ends(b: Column, hex_suffix: str) -> Column:
 
 # A public key push: 0x21 and a 33-byte key, or 0x41 and a 65-byte key (on lower-case hex).
 _KEY_HEX = "(21[0-9a-f]{66}|41[0-9a-f]{130})"
-_MULTISIG_HEX = f"^(5[1-9a-f]|60){_KEY_HEX}+(5[1-9a-f]|60)ae$"
+# The bounded repeat also bounds the regex engine's recursion on very long scripts.
+_MULTISIG_HEX = f"^(5[1-9a-f]|60){_KEY_HEX}{{1,16}}(5[1-9a-f]|60)ae$"
 
 
 def script_class(script: Column | str) -> Column:
@@ -141,10 +152,17 @@ def script_class(script: Column | str) -> Column:
     )
 
 
-def class_counts(outputs: Column | str) -> dict[str, Column]:
-    """Number of outputs per script class, one int column per class in ``FEATURE_CLASSES``."""
-    o = _col(outputs)
-    classes = F.transform(o, lambda e: script_class(e["script"]))
+def output_classes(outputs: Column | str) -> Column:
+    """The script class of each output, in order."""
+    return F.transform(_col(outputs), lambda e: script_class(e["script"]))
+
+
+def class_counts(classes: Column | str) -> dict[str, Column]:
+    """Number of outputs per script class from :func:`output_classes`, one int column for each.
+
+    The classes should be a column of their own, so that they are found once and not per count.
+    """
+    classes = _col(classes)
 
     def equals(name: str):
         return lambda k: k == F.lit(name)

@@ -19,6 +19,7 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ from mempulse.functions.scalars import (
     display_hex,
     dominant_kind,
     micros_between,
+    output_classes,
     script_class,
     tx_id,
 )
@@ -71,7 +73,7 @@ def judge_sightings(
     spread over all partitions instead of gathering in the one that holds NULL.
     """
     hashes = known.select(F.col("hash").alias("_k")).where(F.col("_k").isNotNull())
-    if hashes.limit(max_broadcast + 1).count() <= max_broadcast:
+    if hashes.count() <= max_broadcast:
         k = F.broadcast(hashes.select(F.col("_k").alias("block_hash"), F.lit(True).alias("_known")))
         s = sightings.join(k, "block_hash", "left")
     else:
@@ -120,11 +122,15 @@ def valid_sightings(judged: DataFrame) -> DataFrame:
     return judged.where(F.size("reasons") == 0).drop("reasons")
 
 
-def first_sightings(valid: DataFrame) -> DataFrame:
-    """The winning sighting per txid: smallest ``(seen_at, seq)`` among valid sightings."""
-    best = F.min(
-        F.struct("seen_at", "seq", "block_hash", "kind", "raw", "outputs")
-    ).alias("w")
+PAYLOAD = ("block_hash", "kind", "raw", "outputs")
+
+
+def first_sightings(valid: DataFrame, payload: Sequence[str] = PAYLOAD) -> DataFrame:
+    """The winning sighting per txid: smallest ``(seen_at, seq)`` among valid sightings.
+
+    Only the columns in ``payload`` come with it, so the shuffle carries no more than is used.
+    """
+    best = F.min(F.struct("seen_at", "seq", *payload)).alias("w")
     return valid.groupBy("txid").agg(best).select("txid", "w.*")
 
 
@@ -215,8 +221,8 @@ def new_txs(
         "seq", F.col("extra").alias("_extra"), F.col("fee").alias("_fee"),
         F.col("priority").alias("_prio"),
     )
-    counts = class_counts("outputs")
-    return fresh.join(fees, "seq", "left").select(
+    counts = class_counts("_classes")
+    return fresh.withColumn("_classes", output_classes("outputs")).join(fees, "seq", "left").select(
         "txid",
         F.coalesce(F.col("kind"), dominant_kind(counts)).alias("kind"),
         F.col("seen_at").alias("firstseen"),
@@ -230,8 +236,8 @@ def new_txs(
 
 def output_class_counts(per_tx: DataFrame) -> DataFrame:
     """Outputs per script class for each transaction (``txid, outputs`` in, six int counts out)."""
-    counts = class_counts("outputs")
-    return per_tx.select("txid", *[counts[c].alias(c) for c in FEATURE_CLASSES])
+    counts = class_counts("_classes")
+    return per_tx.select("txid", output_classes("outputs").alias("_classes")).select("txid", *[counts[c].alias(c) for c in FEATURE_CLASSES])
 
 
 def new_tx_features(winners: DataFrame, stored_features: DataFrame) -> DataFrame:

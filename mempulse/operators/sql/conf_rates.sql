@@ -1,31 +1,19 @@
-WITH included AS (
-  SELECT t.txid, t.kind, t.firstseen, t.size, t.extra, t.priority, t.fee, t.raw, r.block,
-         epoch_us(b.firstseen) - epoch_us(t.firstseen) AS conf_us
-  FROM txs t
-  JOIN relations r ON r.txid = t.txid
-  JOIN blocks b ON b.hash = r.block
-  WHERE t.firstseen > TIMESTAMP '2026-06-11 00:00:00' - INTERVAL 7 DAY
-), mempool AS (
-  SELECT t.* FROM txs t
-  WHERE t.firstseen > TIMESTAMP '2026-06-11 00:00:00' - INTERVAL 72 HOUR
-    AND NOT EXISTS (SELECT 1 FROM relations r WHERE r.txid = t.txid)
-), forgotten AS (
-  SELECT t.* FROM txs t
-  WHERE t.firstseen > TIMESTAMP '2026-06-11 00:00:00' - INTERVAL 7 DAY
-    AND t.firstseen < TIMESTAMP '2026-06-11 00:00:00' - INTERVAL 72 HOUR
-    AND NOT EXISTS (SELECT 1 FROM relations r WHERE r.txid = t.txid)
-), c AS (
-  SELECT kind, CAST(count(*) AS BIGINT) AS num FROM included WHERE conf_us > 5 GROUP BY kind
-), u AS (
-  SELECT kind, CAST(count(*) AS BIGINT) AS num FROM included WHERE conf_us < 5 GROUP BY kind
-), m AS (
-  SELECT kind, CAST(count(*) AS BIGINT) AS num FROM mempool GROUP BY kind
-), f AS (
-  SELECT kind, CAST(count(*) AS BIGINT) AS num FROM forgotten GROUP BY kind
+-- One tally of kind and state; a kind with confirmed links is one row, any other a row per state.
+WITH seen AS (
+  SELECT t.kind,
+         CASE WHEN r.txid IS NULL AND t.firstseen > TIMESTAMP '2026-06-08 00:00:00' THEN 'mempool'
+              WHEN r.txid IS NULL AND t.firstseen < TIMESTAMP '2026-06-08 00:00:00' THEN 'forgotten'
+              WHEN epoch_us(b.firstseen) - epoch_us(t.firstseen) > 5 THEN 'confirmed'
+              WHEN epoch_us(b.firstseen) - epoch_us(t.firstseen) < 5 THEN 'unseen' END AS state
+  FROM txs t LEFT JOIN relations r USING (txid) LEFT JOIN blocks b ON b.hash = r.block
+  WHERE t.firstseen > TIMESTAMP '2026-06-04 00:00:00'
+), tally AS (
+  SELECT kind, state, count(*) AS n,
+         kind IS NOT NULL AND bool_or(state = 'confirmed') OVER (PARTITION BY kind) AS together
+  FROM seen WHERE state IS NOT NULL GROUP BY kind, state
 )
-SELECT COALESCE(c.kind, u.kind, m.kind, f.kind) AS kind,
-       f.num AS forgotten, m.num AS mempool, u.num AS unseen, c.num AS confirmed
-FROM c
-FULL JOIN u ON c.kind = u.kind
-FULL JOIN m ON c.kind = m.kind
-FULL JOIN f ON c.kind = f.kind
+SELECT kind,
+       max(n) FILTER (state = 'forgotten') AS forgotten, max(n) FILTER (state = 'mempool') AS mempool,
+       max(n) FILTER (state = 'unseen') AS unseen, max(n) FILTER (state = 'confirmed') AS confirmed
+FROM tally
+GROUP BY kind, CASE WHEN NOT together THEN state END

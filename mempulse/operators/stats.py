@@ -34,10 +34,12 @@ def kind_totals(states: DataFrame) -> DataFrame:
     """Counts, exact wait sum and longest wait per kind (NULL kind as its own group)."""
     st = F.col("state")
     inc = F.col("included")
-    fee_ok = inc & F.coalesce(F.col("extra"), F.lit(False)) & F.col("fee").isNotNull()
+    looked_up = inc & F.coalesce(F.col("extra"), F.lit(False))
+    fee_ok = looked_up & F.col("fee").isNotNull()
     return states.groupBy("kind").agg(
         _weighted(inc).alias("n_included"),
         _weighted(F.col("conf_us").isNotNull()).alias("n_waits"),
+        _weighted(looked_up).alias("n_looked_up"),
         _weighted_us(F.col("conf_us")).alias("sum_us"),
         F.max("conf_us").alias("max_us"),
         (F.sum(F.when(fee_ok, F.col("fee").cast("double") * F.col("n")))
@@ -61,7 +63,7 @@ def avg_conf_time(totals: DataFrame) -> DataFrame:
 
 def avg_fee(totals: DataFrame) -> DataFrame:
     """Mean fee in satoshis over included links whose fee lookup succeeded (``extra`` true)."""
-    return totals.where(F.col("avg_fee").isNotNull()).select("kind", F.col("avg_fee").alias("avg"))
+    return totals.where(F.col("n_looked_up") > 0).select("kind", F.col("avg_fee").alias("avg"))
 
 
 def summary(conf_time: DataFrame, fee: DataFrame) -> DataFrame:
@@ -122,8 +124,11 @@ def max_conftime(kinds: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _histogram_cells(states: DataFrame, totals: DataFrame, n: int) -> DataFrame:
-    """Confirmed links of non-NULL kinds per (kind, bucket), plus how many exceed the maximum."""
+def conf_time_histogram(states: DataFrame, totals: DataFrame, n: int = N_BUCKETS) -> DataFrame:
+    """Confirmed waits per kind in ``n`` equal buckets over ``[0, max)``; the maximum is bucket n+1.
+
+    Empty buckets give no row; a kind's counts sum to its confirmed count.
+    """
     maxes = totals.where(F.col("kind").isNotNull() & F.col("max_us").isNotNull()).select(
         "kind", "max_us"
     )
@@ -132,33 +137,17 @@ def _histogram_cells(states: DataFrame, totals: DataFrame, n: int) -> DataFrame:
     return (
         conf.join(F.broadcast(maxes), "kind")
         .groupBy("kind", wait_bucket("conf_us", "max_us", n).alias("col"))
-        .agg(
-            F.sum("n").alias("count"),
-            _weighted(F.col("conf_us") > F.col("max_us")).alias("_over"),
-        )
+        .agg(F.sum("n").alias("count"))
     )
 
 
-def conf_time_histogram(states: DataFrame, totals: DataFrame, n: int = N_BUCKETS) -> DataFrame:
-    """Confirmed waits per kind in ``n`` equal buckets over ``[0, max)``; the maximum is bucket n+1.
-
-    Empty buckets give no row; a kind's counts sum to its confirmed count.
-    """
-    return _histogram_cells(states, totals, n).select("kind", "col", "count")
-
-
-def conf_time_stats(
-    kinds: DataFrame, states: DataFrame, totals: DataFrame, n: int = N_BUCKETS
-) -> DataFrame:
+def conf_time_stats(kinds: DataFrame, totals: DataFrame) -> DataFrame:
     """Per non-NULL kind of ``kinds``: what the histogram leaves out.
 
     ``max`` as in :func:`max_conftime`; ``leftout`` the unseen links; ``intail`` the confirmed
-    links above the kind's longest wait (0 on one consistent snapshot); ``rightout`` the
+    links above the kind's longest wait, which is none by definition; ``rightout`` the
     unconfirmed transactions (mempool plus forgotten). Counts are 0, never NULL.
     """
-    intail = _histogram_cells(states, totals, n).groupBy("kind").agg(
-        F.sum("_over").alias("intail")
-    )
     t = totals.where(F.col("kind").isNotNull()).select(
         "kind",
         "max_us",
@@ -168,12 +157,11 @@ def conf_time_stats(
     return (
         kinds.where(F.col("kind").isNotNull())
         .join(F.broadcast(t), "kind", "left")
-        .join(F.broadcast(intail), "kind", "left")
         .select(
             "kind",
             micros_to_seconds("max_us").alias("max"),
             F.coalesce("leftout", F.lit(0)).cast("long").alias("leftout"),
-            F.coalesce("intail", F.lit(0)).cast("long").alias("intail"),
+            F.lit(0).cast("long").alias("intail"),
             F.coalesce("rightout", F.lit(0)).cast("long").alias("rightout"),
         )
     )

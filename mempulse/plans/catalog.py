@@ -16,9 +16,9 @@ the summary job. The functions are SQL bodies, inlined by the optimizer into the
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mempulse.operators import states, stats
 from mempulse.plans.reporting import LEDGER_AS_OF, Report
@@ -54,6 +54,7 @@ def register_views(
         summary=report.summary(),
         conf_rates=report.conf_rates(),
     )
+    report.conf_time_stats().createOrReplaceTempView("kind_statistics")
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     return list(frames)
@@ -75,7 +76,7 @@ RETURN coalesce(
 
 _MAX_CONFTIME_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION max_conftime(k STRING) RETURNS DOUBLE
-RETURN (SELECT CAST(max(conf_us) AS DOUBLE) / 1000000.0D FROM included WHERE kind = k)
+RETURN (SELECT max(s.max) FROM kind_statistics s WHERE s.kind = k)
 """
 
 # Buckets are the integer form of an equal-width bucket over [0, max): the maximum itself
@@ -93,32 +94,20 @@ RETURN
   GROUP BY 1, 2
 """
 
-# Each count is an aggregate of one kind joined on that kind, so every side holds one row.
 _STATS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION conf_time_stats(k STRING)
 RETURNS TABLE (kind STRING, max DOUBLE, leftout BIGINT, intail BIGINT, rightout BIGINT)
 RETURN
-  SELECT b.kind,
-         CAST(m.max_us AS DOUBLE) / 1000000.0D AS max,
-         coalesce(u.n, 0) AS leftout,
-         coalesce(t.n, 0) AS intail,
-         coalesce(p.n, 0) + coalesce(f.n, 0) AS rightout
-  FROM (SELECT k AS kind) b
-  LEFT JOIN (SELECT kind, max(conf_us) AS max_us FROM included WHERE kind = k GROUP BY kind) m
-    ON m.kind = b.kind
-  LEFT JOIN (SELECT kind, count(*) AS n FROM unseen WHERE kind = k GROUP BY kind) u
-    ON u.kind = b.kind
-  LEFT JOIN (SELECT c.kind, count(*) AS n
-             FROM confirmed c
-             JOIN (SELECT kind, max(conf_us) AS max_us FROM included WHERE kind = k GROUP BY kind) x
-               ON x.kind = c.kind
-             WHERE c.kind = k AND c.conf_us > x.max_us
-             GROUP BY c.kind) t
-    ON t.kind = b.kind
-  LEFT JOIN (SELECT kind, count(*) AS n FROM mempool WHERE kind = k GROUP BY kind) p
-    ON p.kind = b.kind
-  LEFT JOIN (SELECT kind, count(*) AS n FROM forgotten WHERE kind = k GROUP BY kind) f
-    ON f.kind = b.kind
+  SELECT b.kind, s.max, coalesce(s.leftout, 0), coalesce(s.intail, 0), coalesce(s.rightout, 0)
+  FROM (SELECT k AS kind) b LEFT JOIN kind_statistics s ON s.kind = b.kind
+"""
+
+
+_SUMMARY_OF_KIND = """
+SELECT s.*, max_conftime(:k) AS max_conftime,
+       coalesce(h.buckets, 0) AS buckets, coalesce(h.counted, 0) AS counted
+FROM conf_time_stats(:k) s
+CROSS JOIN (SELECT count(*) AS buckets, sum(count) AS counted FROM conf_time_histogram(:k)) h
 """
 
 
@@ -151,29 +140,12 @@ def register_functions_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -
     """Call the SQL functions for every stored kind: the histogram summary of each, as SQL gives it.
 
     One row per non-NULL kind of ``txs`` with its ``conf_time_stats`` and ``max_conftime``,
-    plus the number of histogram rows and counted links from ``conf_time_histogram``. The
-    functions take one kind each, so the job fetches the stored kinds (ingest admits only the
-    seven declared ones) and unions one statement per kind; the statistics jobs compute every
-    kind in one pass instead.
+    plus the number of histogram rows and counted links from ``conf_time_histogram``.
     """
     ledger = read_ledger(spark, root)
     register_views(spark, ledger, as_of)
     register_functions(spark)
-    kinds = [r.kind for r in stats.distinct_kinds(ledger.txs).where(F.col("kind").isNotNull())
-             .orderBy("kind").collect()]
-    if not kinds:
-        return spark.sql(
-            "SELECT * FROM conf_time_stats(CAST(NULL AS STRING)) WHERE false"
-        ).select("*", F.lit(None).cast("double").alias("max_conftime"),
-                 F.lit(0).cast("long").alias("buckets"), F.lit(0).cast("long").alias("counted"))
-    # One SQL statement per kind (kinds are a short fixed list), unioned into one plan.
-    parts = [
-        f"""SELECT s.*, max_conftime('{k}') AS max_conftime,
-                   coalesce(h.buckets, 0) AS buckets, coalesce(h.counted, 0) AS counted
-            FROM conf_time_stats('{k}') s
-            LEFT JOIN (SELECT '{k}' AS kind, count(*) AS buckets, sum(count) AS counted
-                       FROM conf_time_histogram('{k}')) h
-              ON h.kind = s.kind"""
-        for k in (k.replace("'", "''") for k in kinds)
-    ]
-    return spark.sql(" UNION ALL ".join(parts))
+    kinds = [r.kind for r in stats.distinct_kinds(ledger.txs).where("kind IS NOT NULL").collect()]
+    # The functions take one kind each, and the ledger admits only the few declared ones.
+    found = [spark.sql(_SUMMARY_OF_KIND, args={"k": k}) for k in sorted(kinds)]
+    return reduce(DataFrame.union, found or [spark.sql(_SUMMARY_OF_KIND, args={"k": ""}).limit(0)])

@@ -140,13 +140,13 @@ def insert_txs_job(spark: SparkSession, root: str) -> DataFrame:
 def insert_tx_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent merge of output class counts into ``tx_features``."""
     return _merge_one(spark, root, "tx_features", lambda lg, f, v: ops.new_tx_features(
-        ops.first_sightings(v), lg.tx_features))
+        ops.first_sightings(v, ["outputs"]), lg.tx_features))
 
 
 def insert_txouts_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent merge of classified outputs into ``txouts``."""
     return _merge_one(spark, root, "txouts", lambda lg, f, v: ops.new_txouts(
-        ops.first_sightings(v), lg.txouts))
+        ops.first_sightings(v, ["outputs"]), lg.txouts))
 
 
 def append_relations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -70,7 +70,7 @@ class Report:
         return stats.conf_time_histogram(self.states, self.totals, self.n_buckets)
 
     def conf_time_stats(self) -> DataFrame:
-        return stats.conf_time_stats(self.kinds, self.states, self.totals, self.n_buckets)
+        return stats.conf_time_stats(self.kinds, self.totals)
 
     def every_histogram(self) -> DataFrame:
         return reports.every_histogram(self.conf_time_stats(), self.conf_time_histogram())

@@ -7,12 +7,12 @@ Each function is a projection or an ``explode`` applied per row, with JSON decod
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mempulse.functions.scalars import coin_to_satoshi, tx_id, utc_text_to_ntz
+from mempulse.functions.scalars import coin_to_satoshi, decimal_text_to_double, tx_id, utc_text_to_ntz
 from mempulse.schemas import LIVE_MESSAGE, MEMPOOL_ENTRY
-from pyspark.sql import types as T
 
 
 def read_tx_feed(sightings: DataFrame) -> DataFrame:
@@ -37,17 +37,30 @@ def read_tx_feed(sightings: DataFrame) -> DataFrame:
     )
 
 
-_SNAPSHOT = T.MapType(T.StringType(), MEMPOOL_ENTRY)
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
+
+def json_members(text: Column | str) -> Column:
+    """The members of a JSON object as text by name; NULL unless ``text`` is one valid object.
+
+    Parsed as the only element of an array, because a parser that reads a bare object ignores
+    what follows it.
+    """
+    wrapped = F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit("]"))
+    objects = F.from_json(wrapped, _OBJECTS, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def flatten_mempool(polls: DataFrame) -> DataFrame:
     """One row per member of each snapshot body: ``polled_at, txid, fee, startingpriority, size``.
 
     Bodies that are NULL, truncated or not a JSON object decode to NULL and give no rows. Member
-    names are the display-form txids as written.
+    names are the display-form txids as written. Each member is decoded by itself, so one that
+    isn't an object only has NULL fields.
     """
-    entries = F.from_json(F.col("body"), _SNAPSHOT)
-    return polls.select("polled_at", F.explode(entries).alias("txid", "e")).select(
+    members = polls.select("polled_at", F.explode(json_members("body")).alias("txid", "member"))
+    entry = F.from_json("member", MEMPOOL_ENTRY).alias("e")
+    return members.select("polled_at", "txid", entry).select(
         "polled_at",
         "txid",
         F.col("e.fee").alias("fee"),
@@ -66,10 +79,10 @@ def fee_to_satoshi(entries: DataFrame) -> DataFrame:
 def parse_live_feed(messages: DataFrame) -> DataFrame:
     """Typed rows from the live relay's JSON lines; lines that are not complete objects give none.
 
-    ``size`` may be a number or a numeric string, so it is decoded as text and converted with
-    ``try_cast``; ``time`` is ISO-8601 UTC text parsed to ``timestamp_ntz``.
+    ``size`` may be a number or a numeric string, so it is decoded as text and converted if
+    it is a decimal number; ``time`` is a full ISO-8601 instant parsed to ``timestamp_ntz``.
     """
-    valid = messages.where(F.json_object_keys(F.col("line")).isNotNull())
+    valid = messages.where(json_members("line").isNotNull())
     m = F.from_json(F.col("line"), LIVE_MESSAGE)
     return valid.select("received_at", m.alias("m")).select(
         "received_at",
@@ -77,7 +90,7 @@ def parse_live_feed(messages: DataFrame) -> DataFrame:
         F.col("m.txid").alias("txid"),
         F.col("m.hash").alias("hash"),
         F.col("m.kind").alias("kind"),
-        F.col("m.size").try_cast("double").alias("size"),
+        decimal_text_to_double("m.size").alias("size"),
         utc_text_to_ntz(F.col("m.time")).alias("time"),
     )
 
