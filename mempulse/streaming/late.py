@@ -1,8 +1,9 @@
 """Late confirmations: stored transactions without a link at the cut, later seen in a block.
 
-Each micro-batch keeps the valid in-block sightings of such candidates and appends them both to
-``late_links`` (with their time and ``seq``) and, as plain links, to ``relations``. There is no
-watermark: a block sighting of any age is accepted. The result picks, per candidate, its
+Each micro-batch keeps the in-block sightings of such candidates that break no other rule. Links to
+an announced block are appended to ``late_links`` (with their time and ``seq``) and, as plain links,
+to ``relations``; the others wait until their block is announced, in whatever order the feeds land.
+There is no watermark: a block sighting of any age is accepted. The result picks, per candidate, its
 earliest late sighting by ``(seen_at, seq)`` and measures the wait against the merged blocks.
 """
 
@@ -18,6 +19,7 @@ from mempulse.functions.scalars import micros_between
 from mempulse.operators import ingest as ops
 from mempulse.operators.keys import absent_from
 from mempulse.operators.states import forgotten, mempool
+from mempulse.schemas import LEDGER
 from mempulse.sources.store import TableStore
 
 LATE_LINKS = T.StructType([
@@ -34,22 +36,33 @@ def candidates(txs: DataFrame, relations: DataFrame) -> DataFrame:
 
 
 def collect_late_links(
-    store: TableStore,
-    batch: DataFrame,
-    commit_id: str,
-    cands: DataFrame,
-    known: DataFrame,
+    store: TableStore, batch: DataFrame | None, commit_id: str, cands: DataFrame
 ) -> None:
-    valid = ops.valid_sightings(ops.judge_sightings(batch, known))
-    late = (
-        valid.where(F.col("block_hash").isNotNull())
-        .select("seq", "txid", F.col("block_hash").alias("block"), "seen_at")
-        .dropDuplicates(["seq"])
-        .join(cands.select("txid"), "txid", "left_semi")
+    """Add a batch's late links and those that waited for a block announced since."""
+    blocks = store.read("blocks", LEDGER["blocks"]).select(F.col("hash").alias("block"))
+    late = store.read("waiting_links", LATE_LINKS)
+    if batch is not None:
+        allowed = F.size(F.array_remove("reasons", "unknown_block")) == 0
+        fresh = (
+            ops.judge_sightings(batch, blocks.withColumnRenamed("block", "hash"))
+            .where(F.col("block_hash").isNotNull() & allowed)
+            .select("seq", "txid", F.col("block_hash").alias("block"), "seen_at")
+            .join(cands.select("txid"), "txid", "left_semi")
+            .select(*LATE_LINKS.fieldNames())
+        )
+        done = store.read("late_links", LATE_LINKS).select("seq")
+        late = late.unionByName(absent_from(fresh, done, "seq"))
+    late = late.dropDuplicates(["seq"])
+    announced = late.join(blocks, "block", "left_semi").select(*LATE_LINKS.fieldNames())
+    store.commit(
+        commit_id,
+        {
+            "late_links": announced,
+            "relations": announced.select("txid", "block"),
+            "waiting_links": late.join(blocks, "block", "left_anti").select(*LATE_LINKS.fieldNames()),
+        },
+        replace=["waiting_links"],
     )
-    done = store.read("late_links", LATE_LINKS).select("seq")
-    late = absent_from(late, done, "seq")
-    store.commit(commit_id, {"late_links": late, "relations": late.select("txid", "block")})
 
 
 def late_confirmations(

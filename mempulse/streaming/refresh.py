@@ -8,6 +8,7 @@ and ``latest`` is only ever written together with its documents.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -18,6 +19,7 @@ from mempulse.plans.publish import publish
 from mempulse.sources.store import TableStore
 
 PERIOD = "10 seconds"
+_log = logging.getLogger(__name__)
 
 
 def utc_now() -> datetime:
@@ -35,8 +37,11 @@ def start_refresh(
     ticks: DataFrame = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def refresh(_batch: DataFrame, batch_id: int) -> None:
-        as_of = clock()
-        publish(store, as_of, commit_id=f"refresh-{batch_id}")
+        try:
+            publish(store, clock(), commit_id=f"refresh-{batch_id}")
+        except Exception:
+            # The previous documents stay; the next tick tries again.
+            _log.exception("refresh %d failed", batch_id)
 
     return (
         ticks.writeStream.foreachBatch(refresh)
@@ -48,4 +53,4 @@ def start_refresh(
 
 def refreshes(store: TableStore) -> int:
     """Number of refreshes committed so far."""
-    return sum(1 for c, _ in store.commits() if c.startswith("refresh-"))
+    return sum(1 for c in store.commits() if c.id.startswith("refresh-"))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mempulse.operators import sql
+from mempulse.plans import publish
 from mempulse.plans.ingest import ingest, ledger_store, read_feeds
 from mempulse.schemas import LEDGER, QUARANTINE
-from mempulse.sources.store import TableStore
+from mempulse.sources.store import OutdatedVersion, TableStore
 
 from .conftest import scale_dir
 from .helpers import assert_same, duck, duck_rows, spark_rows
@@ -81,3 +82,28 @@ def test_replace_starts_a_new_version(spark):
     assert got == [("w", 4), ("z", 3)]
     with pytest.raises(ValueError):
         store.commit("bad.id", {})
+
+
+def test_rows_appended_during_a_purge_survive(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = spark.createDataFrame([("old", 1), ("bad", 2)], "k string, v long")
+    store.commit("a", {"t": rows})
+    version = store.version()
+    kept = store.read("t", rows.schema).where("k != 'bad'")
+    store.commit("b", {"t": spark.createDataFrame([("new", 3)], rows.schema)})
+    assert store.commit("purge", {"t": kept}, replace=["t"], based_on=version)
+    assert sorted(spark_rows(store.read("t", rows.schema))) == [("new", 3), ("old", 1)]
+    with pytest.raises(OutdatedVersion):
+        store.commit("late-purge", {"t": kept}, replace=["t"], based_on=version)
+
+
+def test_publishing_again_after_growth_gives_new_documents(spark):
+    root = scale_dir("sf0.001")
+    store = ledger_store(spark, tempfile.mkdtemp(prefix="run-"), root)
+    as_of = "2026-06-28 00:00:00"
+    assert publish.publish(store, as_of)
+    before = spark_rows(publish.read_results(store))
+    assert not publish.publish(store, as_of)
+    ingest(store, read_feeds(spark, root), "landed")
+    assert publish.publish(store, as_of)
+    assert spark_rows(publish.read_results(store)) != before
