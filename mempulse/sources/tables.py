@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +42,23 @@ def verify_schema(
 ) -> None:
     """Refuse files whose columns or types differ from ``schema`` (names and types, in order).
 
-    This reads Parquet footers only. Files disagreeing in type also fail when their pages are
-    read with the declared schema.
+    Every file's footer is read once, several at a time; no pages are.
     """
     key = (tuple(paths), schema.simpleString())
     with _VERIFIED_LOCK:
         if key in _VERIFIED:
             return
-    found = spark.read.parquet(*paths).schema
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatch(f"{name}: files have {_shape(found)}, expected {_shape(schema)}")
+    first = spark.read.parquet(*paths)
+    files = first.inputFiles()
+
+    def shape(file: str) -> list[tuple[str, str]]:
+        return _shape(spark.read.parquet(file).schema)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = pool.map(shape, files) if len(files) > 1 else [_shape(first.schema)]
+        for file, columns in zip(files, found):
+            if columns != _shape(schema):
+                raise SchemaMismatch(f"{name}: {file} has {columns}, expected {_shape(schema)}")
     with _VERIFIED_LOCK:
         _VERIFIED.add(key)
 
