@@ -117,7 +117,10 @@ class TokenFileReader:
                         break
                     last = following
                 at, block = start, self._at(start, int(self._ends[last]) - start)
-            raw = self._decompress(block[start - at : start - at + length]) if size else b""
+            try:
+                raw = self._decompress(block[start - at : start - at + length]) if size else b""
+            except zstandard.ZstdError as error:
+                raise CorruptTokenFile(f"frame {n} can't be read: {error}") from error
             if len(raw) != size or xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF != checksum:
                 raise CorruptTokenFile(f"frame {n} doesn't match its size or checksum")
             yield n, np.frombuffer(raw, self._type).astype("<u4").tobytes()
