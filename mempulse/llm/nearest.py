@@ -4,8 +4,10 @@ Queries and data are grouped by their nearest pivot. For a query ``q`` of a cell
 and a vector ``x`` of a cell with pivot ``c``, the inner product differs from ``p.c`` by at most
 ``radius * |c| + |q| * |x - c|``, where ``radius`` is the largest distance of the cell's queries
 from ``p``. Summaries of the cells (a few numbers each) so give every query cell a score that its
-queries' k-th best match reaches for certain, and each vector is sent only to the query cells in
-which it may reach that score. There, blocks of bounded size are solved by matrix products.
+queries' k-th best match reaches for certain. Neighbouring query cells are put together into groups
+of a useful size, and each vector is sent only to the groups in which it may reach that score: once
+per group at most, however little the bounds tell about widely spread vectors. There, blocks of
+bounded size are solved by matrix products.
 """
 
 from __future__ import annotations
@@ -68,6 +70,21 @@ def needed_radii(pivots: np.ndarray, queries: pd.DataFrame, closest: pd.DataFram
     return pd.concat(found) if found else pd.DataFrame({"query_cell": [], "cell": [], "least": []})
 
 
+def group_cells(pivots: np.ndarray, counts: dict[int, int], size: int) -> dict[int, int]:
+    """A group for each query cell: neighbours in turn, until a group has ``size`` queries."""
+    groups: dict[int, int] = {}
+    left, group, held = set(counts), 0, 0
+    cell = min(left, default=None)
+    while left:
+        left.remove(cell)
+        if held and held + counts[cell] > size:
+            group, held = group + 1, 0
+        groups[cell] = group
+        held += counts[cell]
+        cell = min(left, key=lambda other: np.linalg.norm(pivots[other] - pivots[cell]), default=None)
+    return groups
+
+
 def best_matches(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
     """``query_id, id, score`` of each query's ``k`` best, ties to smaller ids, never itself."""
     data = data.sort_values("id")
@@ -103,8 +120,8 @@ def top_k_join(
     spark = data.sparkSession
     data, queries = data.select("id", "vector"), queries.select("id", "vector")
     rows, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    asked, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not rows or not asked:
+    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
+    if not rows or query_width is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     sample = data.orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()
     centres = np.unique(as_matrix(sample["vector"], max(width, query_width)), axis=0)
@@ -113,23 +130,30 @@ def top_k_join(
     asking = stored(spark, in_cells(queries, centres), f"{folder}/queries")
     order = F.row_number().over(Window.partitionBy("cell").orderBy("radius"))
     closest = placed.select("cell", "radius").withColumn("n", order).where(F.col("n") <= k + 1).toPandas()
-    largest = asking.groupBy("cell").agg(F.max("radius").alias("radius"), F.max("norm").alias("norm")).toPandas()
-    needed = spark.createDataFrame(needed_radii(centres, largest, closest, k), "query_cell int, cell int, least double")
-
-    query_blocks, data_blocks = -(-asked // query_block), -(-rows // data_block)
+    largest = asking.groupBy("cell").agg(
+        F.max("radius").alias("radius"), F.max("norm").alias("norm"), F.count("*").alias("queries")
+    ).toPandas()
+    groups = group_cells(centres, dict(zip(largest["cell"], largest["queries"])), query_block)
+    needed = needed_radii(centres, largest, closest, k)
+    needed = needed.assign(group=needed["query_cell"].map(groups)).groupby(["group", "cell"], as_index=False)
+    needed = spark.createDataFrame(needed["least"].min(), "group int, cell int, least double")
+    group_of = spark.createDataFrame([(int(c), g) for c, g in groups.items()], "cell int, group int")
+
+    query_blocks = -(-int(largest["queries"].max()) // query_block)
+    data_blocks = -(-rows // data_block)
 
     def by_hash(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
     sent = placed.join(F.broadcast(needed), "cell").where("radius >= least").select(
-        "id", "vector", "query_cell", by_hash(data_blocks).alias("data_block"),
+        "id", "vector", "group", by_hash(data_blocks).alias("data_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
     )
-    asked_for = asking.select(
-        "id", "vector", F.col("cell").alias("query_cell"), by_hash(query_blocks).alias("query_block"),
+    asked_for = asking.join(F.broadcast(group_of), "cell").select(
+        "id", "vector", "group", by_hash(query_blocks).alias("query_block"),
         F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))).alias("data_block"),
     )
-    block = ["query_cell", "query_block", "data_block"]
+    block = ["group", "query_block", "data_block"]
 
     def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         return best_matches(queries, data, k)
