@@ -20,6 +20,7 @@ from mempulse.llm.characters import MIX, code_points
 
 Q = 12
 _TABLE_BITS = 22
+_OUTSIDE = np.uint32(0xFFFFFFFF)  # stands for what lies before or after a text, and equals no character
 _POWERS = [np.uint32(pow(int(MIX), n, 1 << 32)) for n in (1, 2, 4)]
 FOUND = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
@@ -50,15 +51,14 @@ def banded_alignment(passage: np.ndarray, region: np.ndarray, band: int) -> tupl
     The part may start at any of the first ``band`` characters; only as many diagonals count.
     """
     steps = np.arange(band)
-    padded = np.concatenate([region, np.zeros(max(0, len(passage) + band - len(region)), np.uint32)])
+    padded = np.concatenate([region, np.full(max(0, len(passage) + band - len(region)), _OUTSIDE)])
     edits = np.zeros(band, int)
     for row, code in enumerate(passage):
         changed = edits + (padded[row : row + band] != code)
         removed = np.append(edits[1:] + 1, len(passage) + band)
         edits = np.minimum.accumulate(np.minimum(changed, removed) - steps) + steps
-    outside = np.maximum(0, len(passage) + steps - len(region))
-    best = int((edits + outside).argmin())
-    return int((edits + outside)[best]), min(len(passage) + best, len(region))
+    best = int(edits.argmin())
+    return int(edits[best]), min(len(passage) + best, len(region))
 
 
 @dataclass(frozen=True)
@@ -129,15 +129,15 @@ class PassageIndex:
             if known and not known["edits"]:
                 continue
             # The band's 2 * (budget + 1) diagonals, and the budget on either side of them.
-            low = max(0, diagonal - passage.budget)
-            width = diagonal + 3 * passage.budget + 2 - low
-            region = codes[low : low + len(passage.codes) + width]
+            low, width = diagonal - passage.budget, 4 * passage.budget + 2
+            region = codes[max(0, low) : max(0, low + len(passage.codes) + width)]
+            region = np.concatenate([np.full(max(0, -low), _OUTSIDE), region])
             edits, end = banded_alignment(passage.codes, region, width)
             if edits > passage.budget or known and known["edits"] <= edits:
                 continue
             _, length = banded_alignment(passage.codes[::-1], region[:end][::-1], passage.budget + 1)
             best[passage.item_id] = {
-                "item_id": passage.item_id, "start": low + end - length, "end": low + end, "edits": edits,
+                "item_id": passage.item_id, "start": max(0, low + end - length), "end": low + end, "edits": edits,
             }
         return list(best.values())
 

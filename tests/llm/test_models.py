@@ -60,12 +60,15 @@ def test_passages_are_found_despite_edits(spark):
     texts = {**odd_texts(), 20: f"{around} {items[1].upper()} {around}", 21: items[2], 22: items[1][:60] + around, 23: items[5]}
     budget = len(items[1]) // 20
     texts |= {30 + n: f"{around}\n{edited(items[1], n)}\n{around}" for n in range(budget + 1)}
+    # Cut off at either end of the text, by as much as counts as edits and by more.
+    texts |= {70: items[1][budget:] + around, 71: around + items[1][:-budget]}
+    texts |= {72: items[1][2 * budget :] + around, 73: around + items[1][: -2 * budget], 74: items[1][150:]}
     texts[60] = f"{around} {edited(items[1], 2 * budget + 4)} {around}"
     for part_characters in (20_000_000, 150):
         leaked = contamination.leaked_passages("text", benchmark, part_characters=part_characters)
         got = documents(spark, texts).select("doc_id", F.inline(leaked)).collect()
         found = {(r.doc_id, r.item_id): r for r in got}
-        assert set(found) == {(20, 1), (21, 2), (23, 5), *((30 + n, 1) for n in range(budget + 1))}
+        assert set(found) == {(20, 1), (21, 2), (23, 5), (70, 1), (71, 1), *((30 + n, 1) for n in range(budget + 1))}
         assert [found[30 + n, 1].edits for n in range(budget + 1)] == list(range(budget + 1))
         assert texts[20][found[20, 1].start : found[20, 1].end].lower() == items[1]
 
