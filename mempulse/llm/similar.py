@@ -110,11 +110,19 @@ def near_duplicates(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(mixed.where("low < high").select("signature"), "signature").join(sketched, "doc_id")
-    apart = stored(spark, apart.select("signature", "doc_id", "component", with_sketch.alias("sketch")), f"{folder}/apart")
+    apart = placed.join(mixed.where("low < high").select("signature"), "signature")
+    apart = apart.groupBy("doc_id", "component").agg(F.sort_array(F.collect_set("signature")).alias("all"))
+    apart = apart.join(sketched, "doc_id").select(
+        "doc_id", "component", with_sketch.alias("sketch"), "all", F.posexplode("all").alias("place", "signature")
+    )
+    # With the smaller signatures at hand, a pair is compared only for the first one it shares.
+    apart = apart.withColumn("smaller", F.slice("all", F.lit(1), F.col("place"))).drop("all", "place")
+    apart = stored(spark, apart, f"{folder}/apart")
     x, y = apart.alias("p"), apart.alias("q")
-    pairs = x.join(y, (F.col("p.signature") == F.col("q.signature")) & (F.col("p.component") < F.col("q.component")) & sketches_allow("p.sketch", "q.sketch"))
-    pairs = pairs.select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")).distinct()
+    same = (F.col("p.signature") == F.col("q.signature")) & (F.col("p.component") < F.col("q.component"))
+    first_shared = ~F.arrays_overlap("p.smaller", "q.smaller")
+    pairs = x.join(y, same & sketches_allow("p.sketch", "q.sketch") & first_shared)
+    pairs = pairs.select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
     more = stored(spark, similar_pairs(pairs, candidate_texts), f"{folder}/more-links")
     final = components(links.union(more), f"{folder}/components").withColumnRenamed("node", "first")
 
