@@ -2,15 +2,17 @@
 
 A vocabulary file is read by the ``tokenizers`` library on the executors, so its path must be
 readable there. Encoding a word costs far more than looking it up, and words repeat, so each
-worker keeps a bounded cache from a word (with the white space before it) to its ids. Splitting
-before white space never changes the ids, because the supported pre-tokenizers never join a
-word to the white space after it.
+worker keeps a bounded cache from a word (with the white space before it) to its ids. Texts are
+split before white space and after letters only, where the supported pre-tokenizers always split.
+The few texts with characters for which that isn't certain are encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -20,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_WORD = re.compile(r"\s*\S+|\s+")
-# Characters that Python and the vocabulary files' patterns disagree on as white space.
-_UNSURE_SPACE = re.compile("[\x1c-\x1f\x85]")
+_WORD = re.compile(r"\s*(?:[^\W\d_]+|(?:[^\s\w]|[\d_])+[^\W\d_]*)|\s+")
+# Characters that Python's classes of white space and letters take otherwise than the vocabulary
+# files' patterns, and the one letter whose lower case ends in a mark.
+_UNSURE = frozenset("\x1c\x1d\x1e\x1f\x85\u0130").union(
+    c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl")
+)
 
 
 def vocabulary_file(name: str) -> str:
@@ -33,7 +38,7 @@ def vocabulary_file(name: str) -> str:
 class WordCachingEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as ``Tokenizer.encode`` does."""
 
-    def __init__(self, path: str, cache_entries: int = 400_000, longest_cached: int = 64):
+    def __init__(self, path: str, cache_entries: int = 800_000, longest_cached: int = 64):
         self.tokenizer = Tokenizer.from_file(path)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content for token in added]
@@ -46,7 +51,8 @@ class WordCachingEncoder:
             yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _UNSURE_SPACE.search(text) or any(token in text for token in self._added):
+        unsure = not _UNSURE.isdisjoint(text) or not unicodedata.is_normalized("NFC", text)
+        if unsure or any(token in text for token in self._added):
             return next(self._encode_each([text]))
         words = _WORD.findall(text)
         missing = list(set(words).difference(self._cache))

@@ -30,6 +30,8 @@ def odd_texts() -> dict[int | None, str | None]:
         12: "two words",
         13: "Two  words",
         14: "<|endoftext|> é\x1c\x85 　 it's  ''s 123abc \U0001f600",
+        15: "x\u00b23 \u0130, e\u0301. don't 'S 12ab_cd3 \u00bd\u216b! a\u0300\u0323b",
+        16: "It's 3rd, _x_ (the) caf\u00e9's \u4e00\u4e8c \u0661\u0662 !!'t 'tis we'RE\n\n  end. ",
         None: "a row without an id",
     }
 
