@@ -55,20 +55,25 @@ class WordCachingEncoder:
         if unsure or any(token in text for token in self._added):
             return next(self._encode_each([text]))
         words = _WORD.findall(text)
-        missing = list(set(words).difference(self._cache))
-        if len(self._cache) + len(missing) > self._cache_entries:
-            self._cache.clear()
-            missing = list(set(words))
-        ids = dict(zip(missing, self._encode_each(missing)))
-        known = self._cache
-        if len(ids) <= self._cache_entries:
-            known.update((w, b) for w, b in ids.items() if len(w) <= self._longest_cached)
-        return b"".join([known[w] if w in known else ids[w] for w in words])
+        found = list(map(self._cache.get, words))
+        if None in found:
+            missing = list({w for w, ids in zip(words, found) if ids is None})
+            new = dict(zip(missing, self._encode_each(missing)))
+            if len(self._cache) + len(new) > self._cache_entries:
+                self._cache.clear()
+            if len(new) <= self._cache_entries:
+                self._cache.update((w, ids) for w, ids in new.items() if len(w) <= self._longest_cached)
+            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordCachingEncoder:
-    """The worker's encoder of one vocabulary file, kept between tasks."""
+    """The worker's encoder of one vocabulary file, kept between tasks.
+
+    A task has one core, so the library's own threads are off unless the environment asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordCachingEncoder(path)
 
 
