@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mempulse.functions.scalars import dominant_kind
+from mempulse.functions.scalars import dominant_kind, micros_between
 from mempulse.schemas import FEATURE_CLASSES
 
 
@@ -25,3 +25,29 @@ def kind_mismatch(txs: DataFrame, features: DataFrame) -> DataFrame:
         .select("txid", "kind", implied.alias("implied_kind"), "firstseen")
         .where(~F.col("kind").eqNullSafe(F.col("implied_kind")))
     )
+
+
+def competing_blocks(relations: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pairs of stored blocks that share transactions, whose links count twice in the statistics.
+
+    Transactions found in the same set of blocks are counted together before pairs are formed.
+    ``block_a`` is the smaller hash; ``gap_us`` is how much later ``block_b`` was announced.
+    """
+    times = blocks.where(F.col("hash").isNotNull()).groupBy("hash").agg(F.min("firstseen").alias("seen"))
+    links = relations.where(F.col("txid").isNotNull()).join(
+        times.select(F.col("hash").alias("block")), "block", "left_semi"
+    )
+    shared = (
+        links.groupBy("txid").agg(F.sort_array(F.collect_set("block")).alias("found_in"))
+        .where(F.size("found_in") > 1)
+        .groupBy("found_in").agg(F.count("*").alias("txs"))
+    )
+    first = shared.select("found_in", "txs", F.posexplode("found_in").alias("place", "block_a"))
+    later = F.slice("found_in", F.col("place") + 2, F.size("found_in"))
+    pairs = first.select("block_a", F.explode(later).alias("block_b"), "txs")
+    counted = pairs.groupBy("block_a", "block_b").agg(F.sum("txs").alias("shared_txs"))
+    a = times.select(F.col("hash").alias("block_a"), F.col("seen").alias("_a"))
+    b = times.select(F.col("hash").alias("block_b"), F.col("seen").alias("_b"))
+    return counted.join(a, "block_a").join(b, "block_b").select(
+        "block_a", "block_b", "shared_txs", micros_between("_a", "_b").alias("gap_us")
+    )

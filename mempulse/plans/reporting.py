@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from mempulse.operators import quality, reports, states, stats
+from mempulse.operators import fees, quality, reports, states, stats, waits
 from mempulse.sources.tables import Ledger, read_ledger, scan_ledger
 
 LEDGER_AS_OF = datetime(2026, 6, 11)
@@ -257,3 +257,35 @@ def block_contents_job(spark: SparkSession, root: str) -> DataFrame:
     """Per stored block: linked transactions, links, bytes, known fees and mean wait."""
     lg = read_ledger(spark, root)
     return stats.block_contents(lg.txs, lg.relations, lg.blocks)
+
+
+def competing_blocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of stored blocks that contain the same transactions."""
+    lg = read_ledger(spark, root)
+    return quality.competing_blocks(lg.relations, lg.blocks)
+
+
+def fee_rate_percentiles_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Fee rates at chosen percentiles of the week's confirmed links, per kind."""
+    lg = read_ledger(spark, root)
+    st = states.wait_states(lg.txs, lg.relations, lg.blocks, as_of, keep=("size",))
+    return fees.fee_rate_percentiles(st)
+
+
+def mempool_queue_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """For every waiting transaction, the transactions and bytes that offer a better fee rate."""
+    lg = read_ledger(spark, root)
+    return fees.mempool_queue(states.mempool(lg.txs, lg.relations, as_of))
+
+
+def fee_estimates_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """For each target time, the lowest fee rate at which enough transactions were mined in time."""
+    lg = read_ledger(spark, root)
+    found = waits.first_waits(lg.txs, lg.relations, lg.blocks, as_of, "extra", "fee", "size")
+    return fees.fee_estimates(found, as_of)
+
+
+def wait_survival_job(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Per kind, the share of transactions still waiting after each hour."""
+    lg = read_ledger(spark, root)
+    return waits.wait_survival(waits.first_waits(lg.txs, lg.relations, lg.blocks, as_of, "kind"), as_of)
