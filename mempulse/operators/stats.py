@@ -75,6 +75,16 @@ def summary(conf_time: DataFrame, fee: DataFrame) -> DataFrame:
     )
 
 
+def state_counts_and_wait(states: DataFrame, *by: str) -> DataFrame:
+    """State counts and mean wait in seconds per group of ``by``; groups without any state are left out."""
+    waited = F.col("conf_us").isNotNull()
+    counted = states.groupBy(*by).agg(
+        *[_weighted(F.col("state") == s).alias(s) for s in STATE_NAMES],
+        (_weighted_us(F.col("conf_us")).cast("double") / _weighted(waited) / 1_000_000.0).alias("avg_wait"),
+    )
+    return counted.where(F.greatest(*STATE_NAMES) > 0)
+
+
 def state_counts(totals: DataFrame) -> DataFrame:
     """One zero-filled row per kind with at least one forgotten, waiting, unseen or confirmed row."""
     any_state = F.greatest(*[F.col(s) for s in STATE_NAMES]) > 0

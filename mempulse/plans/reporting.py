@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mempulse.operators import fees, quality, reports, states, stats, waits
+from mempulse.session import fresh_dir
 from mempulse.sources.tables import Ledger, read_ledger, scan_ledger
 
 LEDGER_AS_OF = datetime(2026, 6, 11)
@@ -259,6 +260,18 @@ def block_contents_job(spark: SparkSession, root: str) -> DataFrame:
     return stats.block_contents(lg.txs, lg.relations, lg.blocks)
 
 
+def audit_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the stored ledger that break its rules, counted per table and rule.
+
+    The keys of those rows are written to a findings table; the ledger itself is only read.
+    """
+    lg = read_ledger(spark, root)
+    path = f"{fresh_dir(spark, 'audit')}/findings"
+    findings = quality.ledger_findings(lg)
+    findings.write.parquet(path)
+    return quality.audit_summary(lg, spark.read.schema(findings.schema).parquet(path))
+
+
 def competing_blocks_job(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stored blocks that contain the same transactions."""
     lg = read_ledger(spark, root)
