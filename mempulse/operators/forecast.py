@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,33 +36,28 @@ def mined_in_time(
 
 def _with_inputs(txs: DataFrame) -> tuple[DataFrame, list[str]]:
     """``txs`` with the numbers that a forecast rests on, all known at the first sighting."""
-    size, fee = F.greatest(F.coalesce("size", F.lit(0)), F.lit(1)), F.coalesce("fee", F.lit(0))
+    size = F.greatest(F.coalesce("size", F.lit(0)), F.lit(1))
+    fee, priority = (F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)) for c in ("fee", "priority"))
     inputs = {
-        "_fee_rate": fee / size,
-        "_fee": fee.cast("double"),
-        "_size": size.cast("double"),
-        "_priority": F.coalesce("priority", F.lit(0.0)),
-        "_hour": F.coalesce(F.hour("firstseen"), F.lit(-1)),
-        "_weekday": F.coalesce(F.weekday("firstseen"), F.lit(-1)),
+        "_fee_rate": F.log1p(fee / size),
+        "_size": F.log(size),
+        "_priority": F.log1p(priority),
         **{f"_is_{k}": F.coalesce(F.col("kind") == k, F.lit(False)).cast("int") for k in KINDS},
     }
     return txs.withColumns(inputs), list(inputs)
 
 
-def fit_forecast(labelled: DataFrame, trees: int = 40, depth: int = 6, least_rows: int = 20, seed: int = 7) -> PipelineModel:
-    """Fit a forest on the rows whose ``in_time`` is known; it needs at least one.
-
-    The mean of a 0/1 outcome over a leaf's rows is a probability, so regression trees serve.
-    """
+def fit_forecast(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
+    """Fit a logistic regression on the rows whose ``in_time`` is known; it needs at least one."""
     rows, inputs = _with_inputs(labelled.where(F.col("in_time").isNotNull()))
-    forest = RandomForestRegressor(
-        featuresCol="_inputs", labelCol="_outcome", predictionCol="p", numTrees=trees, maxDepth=depth,
-        minInstancesPerNode=least_rows, featureSubsetStrategy="0.5", subsamplingRate=0.7, seed=seed,
+    regression = LogisticRegression(
+        featuresCol="_inputs", labelCol="_outcome", probabilityCol="_odds", family="binomial", regParam=penalty
     )
-    stages = [VectorAssembler(inputCols=inputs, outputCol="_inputs"), forest]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="_inputs"), regression]
     return Pipeline(stages=stages).fit(rows.select(*inputs, F.col("in_time").cast("double").alias("_outcome")))
 
 
 def forecast(model: PipelineModel, txs: DataFrame) -> DataFrame:
     """``txs`` with ``p``, the probability of being mined in time."""
-    return model.transform(_with_inputs(txs)[0]).select(*txs.columns, "p")
+    scored = model.transform(_with_inputs(txs)[0])
+    return scored.select(*txs.columns, vector_to_array("_odds")[1].alias("p"))

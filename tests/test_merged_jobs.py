@@ -60,6 +60,13 @@ def test_outcomes_are_open_until_their_time_is_up(spark):
     assert {bytes(r.txid): r.in_time for r in found} == {b"a": True, b"b": False, b"c": None}
 
 
+@pytest.mark.parametrize("outcome", [True, False])
+def test_one_outcome_alone_can_be_learned(spark, outcome):
+    rows = [(b"a", "pubkey", 9, 200, 1.0, outcome), (b"b", None, None, None, None, outcome), (b"c", None, 5, 10, 0.0, None)]
+    txs = spark.createDataFrame(rows, "txid binary, kind string, fee long, size int, priority double, in_time boolean")
+    assert [r.p for r in forecast.forecast(forecast.fit_forecast(txs), txs).collect()] == [float(outcome)] * 3
+
+
 def test_forecasts_beat_the_share_of_successes(spark):
     found = merged.predict_confirmation_job(spark, scale_dir("sf0.1")).toPandas()
     assert found["txid"].is_unique and found["p"].between(0, 1).all()
