@@ -27,9 +27,8 @@ FOUND = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint
 
 def character_codes(text: str) -> np.ndarray:
     """One code point per character of the text, in lower case, any white space as a blank."""
-    lower = text.lower()
-    text = lower if len(lower) == len(text) else text
-    codes = code_points(text)
+    # U+0130 is the only character that lower() makes longer, which would shift all places after it.
+    codes = code_points(text.replace("\u0130", "i").lower())
     return np.where((codes >= 9) & (codes <= 13) | (codes == 160), np.uint32(32), codes)
 
 

@@ -73,6 +73,13 @@ def test_passages_are_found_despite_edits(spark):
         assert texts[20][found[20, 1].start : found[20, 1].end].lower() == items[1]
 
 
+def test_case_is_ignored_beside_a_capital_that_lower_makes_longer():
+    item = " ".join(words(53, 30))
+    before = "\u0130stanbul " * 3
+    found = contamination.PassageIndex([(1, item)]).find(f"{before}{item.upper()} \u0130zmir")
+    assert found == [{"item_id": 1, "start": len(before), "end": len(before) + len(item), "edits": 0}]
+
+
 @pytest.mark.parametrize("shape", ["spread", "equal", "few"])
 def test_top_k_is_exact(spark, shape):
     pick = np.random.default_rng(4)
