@@ -23,8 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and those whose likeliest language is less than even odds."""
-    found = predict_language(spark, fit_language_model(docs), docs["text"])
+    """Drop texts without letters and those whose likeliest language is less than even odds.
+
+    Without any labelled text no language can be told, and every text with a letter stays.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = predict_language(spark, model, docs["text"])
     known = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
     return docs.withColumn("_found", found).where(known).drop("_found")
 

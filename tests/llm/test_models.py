@@ -98,6 +98,12 @@ def test_top_k_is_exact(spark, shape):
     assert nearest.top_k_join(data, data.limit(0), folder()).count() == 0
 
 
+def test_pipeline_keeps_texts_with_letters_if_no_language_is_known(spark):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, SAMPLE)
+    assert {r.doc_id for r in kept.collect()} == set(odd_texts()) - {1, 2, 3, 4}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{SAMPLE}/documents.parquet").limit(300)
     for name, stage in corpus_pipeline.STAGES:
