@@ -42,11 +42,21 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = near_duplicates(docs, fresh_dir(spark, "pipeline-duplicates"))
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    copies = stored(spark, copies, fresh_dir(spark, "pipeline-copies"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, keep one row: that with the smallest id, if any has one.
+
+    Ids may be repeated or NULL, so rows are numbered, and stored because numbers given anew may differ.
+    """
+    folder = fresh_dir(spark, "pipeline-duplicates")
+    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = near_duplicates(rows, folder, id_col="_row")
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row"), "component_id")
+    copies = stored(spark, copies, f"{folder}/copies-of-rows")
+    firsts = copies.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    members = copies.union(firsts).join(rows.select("_row", "doc_id"), "_row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept")
+    kept = members.groupBy("component_id").agg(smallest).select("kept._row")
+    dropped = stored(spark, members.select("_row").join(kept, "_row", "left_anti"), f"{folder}/dropped")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -104,6 +104,17 @@ def test_pipeline_keeps_texts_with_letters_if_no_language_is_known(spark):
     assert {r.doc_id for r in kept.collect()} == set(odd_texts()) - {1, 2, 3, 4}
 
 
+def test_pipeline_drops_near_duplicates_by_row(spark):
+    copied, clean = " ".join(words(60, 80)), " ".join(words(61, 80))
+    repeated, unnamed = " ".join(words(62, 80)), " ".join(words(63, 80))
+    rows = [(7, copied), (5, copied), (7, clean), (8, repeated), (8, repeated), (None, unnamed), (None, unnamed), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, SAMPLE)
+    assert kept.columns == docs.columns
+    want = [(5, copied), (7, clean), (8, repeated), (None, unnamed)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{SAMPLE}/documents.parquet").limit(300)
     for name, stage in corpus_pipeline.STAGES:
