@@ -59,12 +59,13 @@ class LineRuns:
         """Add a batch's lines, one row per hash, except those already settled.
 
         A line is settled if a run has it in enough documents, one of them at least as late as any
-        of the batch: the batch then changes nothing about it.
+        of the batch: the batch then changes nothing about it. NULL ids are earlier than all others.
         """
         for run in (run for level in self.levels for run in level):
             settled = run.where(F.col("documents") >= self.repeats).select(*KEY, F.col("latest").alias("settled"))
             same = [batch[k] == settled[k] for k in KEY]
-            batch = batch.join(settled, [*same, settled["settled"] >= batch["latest"]], "left_anti")
+            late = batch["latest"].isNull() | (settled["settled"] >= batch["latest"])
+            batch = batch.join(settled, [*same, late], "left_anti")
         new = self._write(batch)
         for level in range(len(self.levels) + 1):
             if level == len(self.levels):
@@ -94,10 +95,11 @@ def drop_repeated_lines(
 
     A line whose key has at least ``shortest`` characters and occurs in at least ``repeats``
     documents stays only in the document with the largest id. The documents enter the index in
-    ``batches`` ranges of ids, as deliveries would; only line hashes are shuffled and stored in
-    ``folder``. A NULL text is one empty line, and becomes one. Identical repeated rows count as
-    one document and are treated alike; NULL ids are smaller than all others. Other columns stay
-    as they are, except that any ``n_lines`` and ``n_dropped`` are replaced.
+    ``batches`` ranges of ids, the largest first, so that lines settled by then are left out of the
+    rest; only line hashes are shuffled and stored in ``folder``. A NULL text is one empty line, and
+    becomes one. Identical repeated rows count as one document and are treated alike; NULL ids are
+    smaller than all others. Other columns stay as they are, except that any ``n_lines`` and
+    ``n_dropped`` are replaced.
     """
     spark = docs.sparkSession
     row = [docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash")]
@@ -111,7 +113,7 @@ def drop_repeated_lines(
     low, high = ends["low"] or 0, ends["high"] or 0
     batch = F.coalesce(F.floor((F.col("id") - low) / ((high - low) // batches + 1)), F.lit(0))
     runs = LineRuns(spark, folder, repeats)
-    for number in range(batches):
+    for number in reversed(range(batches)):
         once = hashes.where(batch == number).select("id", "text_hash", *KEY).distinct()
         runs.add(once.groupBy(*KEY).agg(F.count("*").alias("documents"), F.max("id").alias("latest")))
 

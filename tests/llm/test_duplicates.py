@@ -49,6 +49,14 @@ def test_repeated_lines(spark, batches):
     assert drop_repeated_lines(documents(spark, {}), folder()).count() == 0
 
 
+def test_settled_lines_are_left_out_of_later_batches(spark):
+    line, path = "a line that every one of the documents holds", folder()
+    texts = {**{i: f"{line}\nonly in document {i} of them all" for i in range(40)}, None: line}
+    got = drop_repeated_lines(documents(spark, texts), path, batches=2)
+    assert {r.doc_id for r in got.where("n_dropped = 0").collect()} == {39}
+    assert [spark.read.parquet(f"{path}/run-00000{n}").count() for n in (1, 2)] == [21, 20]
+
+
 def near_copies() -> dict[int, str]:
     """Families of texts of many sizes whose similarities lie around the threshold."""
     texts, number = {}, 100
