@@ -182,7 +182,7 @@ class PieceEncoder:
         """Ids with begin and end id, and where in the UTF-8 text each piece starts and ends."""
         ids, lengths = [], []
         for part in self._parts(text):
-            found = np.array(self.model.encode(part), np.int64)
+            found = self.model.encode(part, return_type="numpy").astype(np.int64)
             length = self._lengths[found]
             if (found == self.model.unk_id()).any():
                 length = np.array([len(p.encode()) for p in self.model.encode(part, out_type=str)])
