@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,6 +45,49 @@ def test_quality_separates_labelled_documents(spark):
     assert len(odd) == len(odd_texts()) and all(r.s.n_tokens > 0 and np.isfinite(r.s.difference) for r in odd)
 
 
+def brute_force_losses(texts, good, text, order=4, strength=20.0):
+    """Both models' mean loss from counts of every n-gram itself, without buckets."""
+    padded = ["\x02" * (order - 1) + t + "\x03" for t in texts]
+    losses = []
+    everything = Counter(t[i : i + n] for t in padded for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    chosen = Counter(t[i : i + n] for t, g in zip(padded, good) if g for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    vocabulary = sum(len(gram) == 1 for gram in everything) + 1
+    total = sum(c for gram, c in chosen.items() if len(gram) == 1)
+    scale = total / sum(c for gram, c in everything.items() if len(gram) == 1)
+    text = "\x02" * (order - 1) + text + "\x03"
+    for counts, factor in ((chosen, 1), (everything, scale)):
+        loss = 0
+        for end in range(order, len(text) + 1):
+            p = (factor * counts[text[end - 1]] + strength / vocabulary) / (total + strength)
+            for n in range(2, order + 1):
+                count, context = (factor * counts[gram] for gram in (text[end - n : end], text[end - n : end - 1]))
+                p = (count + strength * p) / (max(context, count) + strength)
+            loss -= np.log(p)
+        losses.append(loss / (len(text) - order + 1))
+    return losses
+
+
+def test_losses_match_counts_of_every_ngram(spark):
+    texts = [" ".join(words(80 + n, 60)) for n in range(12)]
+    rows = [(n, t, n % 3 == 0) for n, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (12, None, True), (13, "", None)], "doc_id long, text string, good boolean")
+    models = quality.fit_language_models(docs.repartition(3), F.col("good"))
+    for text in (texts[0], texts[1], "", "unseen \u4e00 text"):
+        want = brute_force_losses([*texts, "", ""], [*(r[2] for r in rows), True, False], text)
+        count, losses = models.losses(text)
+        assert count == len(text) + 1 and losses == pytest.approx(want, rel=1e-3)
+    empty = quality.fit_language_models(docs.limit(0), F.col("good"))
+    assert np.ptp(empty.losses("some text")[1]) == 0
+
+
+def test_good_documents_are_bounded_and_agreed(spark):
+    rows = [(1, 1), (1, 0), (2, 1), (2, 1), (3, 1), (4, None), (None, 1), (5, 0)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
+    assert {r.doc_id for r in quality.known_good(labels, 10).collect()} == {2, 3}
+    assert quality.known_good(labels, 1).count() == 1
+    assert [quality.bucket_bits(n) for n in (0, 2**25 - 1, 2**30, 2**35, 2**60)] == [20, 20, 21, 22, 23]
+
+
 def edited(text: str, edits: int) -> str:
     """Changes, drops and adds characters in turn, spread over the text."""
     out = list(text)
