@@ -252,8 +252,12 @@ def collocations(
         "a",
         F.least(cut(1, "f1", "f23"), cut(2, "f12", "f3")).alias("cut"),
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = two.union(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # Each language is first cut down in many parts, so that no task sorts all phrases of a common one.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(64))
+    ranked = two.union(three).withColumn("part", part)
+    for keys in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
