@@ -186,8 +186,8 @@ def dominant_kind(counts: dict[str, Column]) -> Column:
 
 
 def coin_to_satoshi(fee: Column | str) -> Column:
-    """Whole coins (float) to integer satoshis, rounding half away from zero."""
-    return F.round(_col(fee) * F.lit(100_000_000.0)).cast("long")
+    """Whole coins (float) to integer satoshis, rounding half away from zero; NULL beyond 64 bits."""
+    return F.round(_col(fee) * F.lit(100_000_000.0)).try_cast("long")
 
 
 # --------------------------------------------------------------------------- histogram

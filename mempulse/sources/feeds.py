@@ -37,6 +37,8 @@ def read_tx_feed(sightings: DataFrame) -> DataFrame:
     )
 
 
+# The parser otherwise takes the words NaN and Infinity, which JSON doesn't have.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
@@ -47,7 +49,7 @@ def json_members(text: Column | str) -> Column:
     what follows it.
     """
     wrapped = F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit("]"))
-    objects = F.from_json(wrapped, _OBJECTS, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    objects = F.from_json(wrapped, _OBJECTS, {**STRICT, "mode": "PERMISSIVE"})
     return F.when(F.size(objects) == 1, objects[0])
 
 

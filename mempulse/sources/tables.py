@@ -31,9 +31,9 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-# Path sets already checked against a schema in this process. Ledger inputs and committed
-# store versions are immutable once written, so one check per path set is enough.
-_VERIFIED: set[tuple[tuple[str, ...], str]] = set()
+# Files already checked against a schema in this process. Ledger inputs and committed versions are
+# immutable once written, so one check per file is enough.
+_VERIFIED: set[tuple[str, str]] = set()
 _VERIFIED_LOCK = threading.Lock()
 
 
@@ -42,25 +42,22 @@ def verify_schema(
 ) -> None:
     """Refuse files whose columns or types differ from ``schema`` (names and types, in order).
 
-    Every file's footer is read once, several at a time; no pages are.
+    Only the footers of files not checked before are read, several at a time; no pages are.
     """
-    key = (tuple(paths), schema.simpleString())
+    wanted = schema.simpleString()
+    files = spark.read.schema(schema).parquet(*paths).inputFiles()
     with _VERIFIED_LOCK:
-        if key in _VERIFIED:
-            return
-    first = spark.read.parquet(*paths)
-    files = first.inputFiles()
+        new = [file for file in files if (file, wanted) not in _VERIFIED]
 
     def shape(file: str) -> list[tuple[str, str]]:
         return _shape(spark.read.parquet(file).schema)
 
     with ThreadPoolExecutor(max_workers=16) as pool:
-        found = pool.map(shape, files) if len(files) > 1 else [_shape(first.schema)]
-        for file, columns in zip(files, found):
+        for file, columns in zip(new, pool.map(shape, new)):
             if columns != _shape(schema):
                 raise SchemaMismatch(f"{name}: {file} has {columns}, expected {_shape(schema)}")
     with _VERIFIED_LOCK:
-        _VERIFIED.add(key)
+        _VERIFIED.update((file, wanted) for file in new)
 
 
 def read_table(

@@ -12,7 +12,7 @@ from mempulse.functions.scalars import script_class, tx_id
 from mempulse.operators.ingest import enrich_fees, pool_sightings
 from mempulse.plans.ingest import ledger_store, read_feeds
 from mempulse.schemas import LEDGER, LIVE_MESSAGES, MEMPOOL_POLLS, TX_SIGHTINGS
-from mempulse.sources.feeds import flatten_mempool, parse_live_feed
+from mempulse.sources.feeds import fee_to_satoshi, flatten_mempool, parse_live_feed
 from mempulse.sources.store import TableStore
 from mempulse.streaming import fees, late, ledger
 
@@ -61,18 +61,25 @@ def test_late_links_wait_for_their_block(spark):
 
 
 def test_snapshot_members_are_decoded_one_by_one(spark):
-    bodies = ['{"aa":5,"bb":{"fee":0.2}}', '{"aa":{"fee":1}} more', "{'aa':{'fee':1}}", '{"aa":', None, "[]", "{}"]
+    bodies = ['{"aa":5,"bb":{"fee":0.2}}', '{"aa":{"fee":1}} more', "{'aa':{'fee':1}}", '{"aa":{"fee":NaN}}', '{"aa":{"fee":-Infinity}}', '{"aa":', None, "[]", "{}"]
     polls = spark.createDataFrame([(T0, b) for b in bodies], MEMPOOL_POLLS)
     got = sorted(r[1:3] for r in spark_rows(flatten_mempool(polls)))
     assert got == [("aa", None), ("bb", 0.2)]
 
 
+def test_fees_beyond_64_bits_are_unknown(spark):
+    polls = spark.createDataFrame([(T0, '{"aa":{"fee":1e300},"bb":{"fee":2e-8}}')], MEMPOOL_POLLS)
+    assert sorted(r[1:] for r in spark_rows(fee_to_satoshi(flatten_mempool(polls)))) == [("aa", None), ("bb", 2)]
+
+
 def test_live_lines_are_read_strictly(spark):
     lines = {
         '{"size":"23434","time":"2026-06-12T10:00:00.250Z"}': (23434.0, "2026-06-12T10:00:00.250000"),
         '{"size":1.5,"time":"12:30"}': (1.5, None),
         '{"size":"12d"}': (None, None),
         '{"size":"NaN"}': (None, None),
+        '{"size":NaN}': None,
+        '{"size":Infinity}': None,
         '{"size":"Infinity"}': (None, None),
         '{"size":1} x': None,
         "{'size':1}": None,

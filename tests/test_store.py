@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from mempulse.operators import sql
 from mempulse.plans import publish
 from mempulse.plans.ingest import ingest, ledger_store, read_feeds
 from mempulse.schemas import LEDGER, QUARANTINE
+from mempulse.sources import tables
 from mempulse.sources.store import OutdatedVersion, TableStore
 
 from .conftest import scale_dir
@@ -97,6 +101,72 @@ def test_rows_appended_during_a_purge_survive(spark):
         store.commit("late-purge", {"t": kept}, replace=["t"], based_on=version)
 
 
+def test_the_order_of_commits_needs_no_clock(spark, monkeypatch):
+    # A machine whose clock is an hour behind appends after a purge has read the table.
+    folder = tempfile.mkdtemp(prefix="run-")
+    store, other = TableStore(spark, folder), TableStore(spark, folder)
+    rows = spark.createDataFrame([("old", 1), ("bad", 2)], "k string, v long")
+    store.commit("a", {"t": rows})
+    version = store.version()
+    now = time.time_ns()
+    monkeypatch.setattr(time, "time_ns", lambda: now - 3600 * 10**9)
+    assert other.commit("b", {"t": spark.createDataFrame([("new", 3)], rows.schema)})
+    monkeypatch.undo()
+    store.commit("purge", {"t": rows.where("k != 'bad'")}, replace=["t"], based_on=version)
+    assert sorted(spark_rows(other.read("t", rows.schema))) == [("new", 3), ("old", 1)]
+
+
+def test_of_two_purges_at_once_one_succeeds(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = spark.createDataFrame([("old", 1), ("bad", 2)], "k string, v long")
+    TableStore(spark, folder).commit("a", {"t": rows})
+    kept = rows.where("k != 'bad'")
+    together = threading.Barrier(4)
+
+    def purge(n: int) -> bool:
+        store = TableStore(spark, folder)
+        take = store._take_number
+
+        def take_together(commit) -> bool:
+            if commit.order == 2:
+                together.wait(60)
+            return take(commit)
+
+        store._take_number = take_together
+        try:
+            return store.commit(f"purge-{n}", {"t": kept}, replace=["t"], based_on=1)
+        except OutdatedVersion:
+            return False
+
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(purge, range(4))) == [False, False, False, True]
+    assert spark_rows(TableStore(spark, folder).read("t", rows.schema)) == [("old", 1)]
+
+
+def test_a_fixed_store_keeps_what_it_reads(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = spark.createDataFrame([("x", 1)], "k string, v long")
+    store.commit("a", {"t": rows})
+    fixed = store.as_of_now()
+    store.commit("b", {"t": rows})
+    assert (fixed.read("t", rows.schema).count(), store.read("t", rows.schema).count()) == (1, 2)
+
+
+def test_only_new_files_are_checked(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = spark.createDataFrame([("x", 1)], "k string, v long").coalesce(1)
+    opened = []
+    shape = tables._shape
+    monkeypatch.setattr(tables, "_shape", lambda schema: opened.append(schema) or shape(schema))
+    found = []
+    for n in range(4):
+        store.commit(f"c{n}", {"t": rows})
+        opened.clear()
+        store.read("t", rows.schema)
+        found.append(len(opened))
+    assert len(set(found)) == 1
+
+
 def test_publishing_again_after_growth_gives_new_documents(spark):
     root = scale_dir("sf0.001")
     store = ledger_store(spark, tempfile.mkdtemp(prefix="run-"), root)
