@@ -32,13 +32,14 @@ def start_refresh(
     checkpoint: str,
     period: str = PERIOD,
     clock: Callable[[], datetime] = utc_now,
+    publish_at: Callable[[TableStore, datetime, str], object] = publish,
 ) -> StreamingQuery:
     """Start the refresh loop; every trigger publishes at ``clock()`` taken at its start."""
     ticks: DataFrame = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def refresh(_batch: DataFrame, batch_id: int) -> None:
         try:
-            publish(store, clock(), commit_id=f"refresh-{batch_id}")
+            publish_at(store, clock(), f"refresh-{batch_id}")
         except Exception:
             # The previous documents stay; the next tick tries again.
             _log.exception("refresh %d failed", batch_id)
