@@ -1,9 +1,9 @@
 """Streaming deduplication of sightings: each transaction's first arrival, emitted once.
 
-Within a micro-batch the first arrival of a txid is ``min(seq)``, found by an aggregate with a
-map-side partial step (a transaction rebroadcast all the time never piles up in one task).
-Across batches the emitted table is the state: a batch keeps only txids it does not hold yet.
-Repeats and re-delivered copies are dropped however late they come; nothing is time-bounded.
+Spark's state store keeps each txid's sighting with the smallest ``seq`` and the time of the batches
+that first and last saw it. A batch's result holds the txids it saw; those it saw first are emitted.
+So a batch reads and writes the state of its own txids only, however many came before. Repeats and
+re-delivered copies are dropped however late they come; nothing is time-bounded.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mempulse.functions.scalars import tx_id
-from mempulse.operators.keys import absent_from
 from mempulse.sources.store import TableStore
 
 FIRST_SEEN = T.StructType([
@@ -25,18 +24,24 @@ FIRST_SEEN = T.StructType([
 ])
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One row per txid of the batch: its sighting with the smallest ``seq``."""
-    rows = batch.where(F.col("raw").isNotNull() & F.col("seen_at").isNotNull()).select(
-        tx_id("raw").alias("txid"), "seq", "seen_at", "block_hash", "kind"
+def first_arrivals(sightings: DataFrame) -> DataFrame:
+    """Per txid its sighting with the smallest ``seq``, and when it was first and last seen.
+
+    The time is that of the micro-batch, the same for all its rows and also when it is repeated.
+    """
+    rows = sightings.where(F.col("raw").isNotNull() & F.col("seen_at").isNotNull()).select(
+        tx_id("raw").alias("txid"), "seq", "seen_at", "block_hash", "kind", F.current_timestamp().alias("now")
+    )
+    return rows.groupBy("txid").agg(
+        F.min(F.struct("seq", "seen_at", "block_hash", "kind")).alias("arrival"),
+        F.min("now").alias("began"),
+        F.max("now").alias("now"),
     )
-    best = F.min(F.struct("seq", "seen_at", "block_hash", "kind")).alias("b")
-    return rows.groupBy("txid").agg(best).select("txid", "b.*")
 
 
-def emit_first_seen(store: TableStore, batch: DataFrame, commit_id: str) -> None:
-    emitted = store.read("first_seen", FIRST_SEEN)
-    new = absent_from(first_arrivals(batch), emitted, "txid")
+def emit_first_seen(store: TableStore, arrivals: DataFrame, commit_id: str) -> None:
+    """Append the transactions that the batch saw first."""
+    new = arrivals.where(F.col("began") == F.col("now")).select("txid", "arrival.*")
     store.commit(commit_id, {"first_seen": new.select(*FIRST_SEEN.fieldNames())})
 
 
