@@ -50,15 +50,26 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
 
 
 def ledger_store(spark: SparkSession, root: str, ledger_root: str) -> TableStore:
-    """A store under ``root`` whose tables start from the ledger files under ``ledger_root``."""
-    return TableStore(spark, root, {t: [table_path(ledger_root, t)] for t in LEDGER})
+    """A store under ``root`` whose tables start from the ledger files under ``ledger_root``.
+
+    Transactions are laid out by the day they were first seen.
+    """
+    base = {t: [table_path(ledger_root, t)] for t in LEDGER}
+    return TableStore(spark, root, base, by_day={"txs": "firstseen"})
+
+
+def lay_out_by_day(store: TableStore) -> bool:
+    """Rewrite the transactions a store started from by day; False if that was done before."""
+    version = store.version(["txs"])
+    return store.commit("txs-by-day", {"txs": store.read("txs", LEDGER["txs"])}, ["txs"], version)
 
 
 def stored_ledger(store: TableStore) -> Ledger:
     def opener(name: str):
         return lambda: store.read(name, LEDGER[name])
 
-    return Ledger(**{name: opener(name) for name in LEDGER})
+    ledger = Ledger(**{name: opener(name) for name in LEDGER})
+    return ledger.with_recent_txs(lambda since: store.read("txs", LEDGER["txs"], since=since))
 
 
 def ingest(store: TableStore, feeds: Feeds, commit_id: str) -> bool:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from mempulse.functions.timeparams import to_datetime
 from mempulse.operators import fees, quality, reports, states, stats, waits
 from mempulse.session import fresh_dir
 from mempulse.sources.tables import Ledger, read_ledger, scan_ledger
@@ -26,7 +27,8 @@ class Report:
         self.ledger = ledger
         self.as_of = as_of
         self.n_buckets = n_buckets
-        self.states = states.wait_states(ledger.txs, ledger.relations, ledger.blocks, as_of)
+        recent = ledger.txs_since(to_datetime(as_of) - states.WEEK)
+        self.states = states.wait_states(recent, ledger.relations, ledger.blocks, as_of)
         self.totals = stats.kind_totals(self.states)
         self.kinds = stats.distinct_kinds(ledger.txs)
 

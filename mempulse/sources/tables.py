@@ -11,6 +11,7 @@ import os
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def verify_schema(
     Only the footers of files not checked before are read, several at a time; no pages are.
     """
     wanted = schema.simpleString()
-    files = spark.read.schema(schema).parquet(*paths).inputFiles()
+    files = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths).inputFiles()
     with _VERIFIED_LOCK:
         new = [file for file in files if (file, wanted) not in _VERIFIED]
 
@@ -83,6 +84,16 @@ class Ledger:
             raise ValueError(f"a ledger has exactly the tables {sorted(LEDGER)}")
         self._sources = dict(tables)
         self._open: dict[str, DataFrame] = {}
+        self._recent_txs: Callable[[datetime], DataFrame] = lambda since: self.txs
+
+    def with_recent_txs(self, read: Callable[[datetime], DataFrame]) -> Ledger:
+        """The ledger with a cheaper way to read the transactions first seen since a time."""
+        self._recent_txs = read
+        return self
+
+    def txs_since(self, since: datetime) -> DataFrame:
+        """All transactions first seen since then, and possibly earlier ones."""
+        return self._recent_txs(since)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._open:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import tempfile
 from datetime import datetime, timedelta
 
 import pytest
 
 from mempulse.operators import states, stats
 from mempulse.plans import catalog, ingest, reporting
-from mempulse.schemas import BLOCKS, RELATIONS, TXS
+from mempulse.schemas import BLOCKS, LEDGER, RELATIONS, TXS
 
 from .conftest import scale_dir
 
@@ -49,6 +50,22 @@ def test_statistics_prune_and_push_down(spark):
         assert "raw" not in read and "priority" not in read
 
 
+def test_reports_open_the_days_of_their_week_only(spark):
+    root = scale_dir("sf0.01")
+    store = ingest.ledger_store(spark, tempfile.mkdtemp(prefix="run-"), root)
+    assert ingest.lay_out_by_day(store) and not ingest.lay_out_by_day(store)
+    ingest.ingest(store, ingest.read_feeds(spark, root), "landed")
+    as_of = datetime(2026, 6, 25)
+    report = reporting.Report(ingest.stored_ledger(store), as_of)
+    scans = [block for block in _plan(report.avg_conf_time()).split("\n\n") if "/txs/commit=" in block]
+    assert scans and all("(_day" in line for s in scans for line in s.splitlines() if "PartitionFilters" in line)
+    recent = store.read("txs", TXS, since=as_of - states.WEEK)
+    assert 0 < recent.count() < store.read("txs", TXS).count()
+    whole = reporting.Report(reporting.Ledger(**{t: store.read(t, s) for t, s in LEDGER.items()}), as_of)
+    assert sorted(report.avg_conf_time().collect()) == sorted(whole.avg_conf_time().collect())
+    assert store.read("txs", TXS).columns == TXS.fieldNames()
+
+
 AS_OF = datetime(2026, 6, 11)
 US = timedelta(microseconds=1)
 
