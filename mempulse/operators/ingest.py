@@ -19,7 +19,6 @@ Scale notes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -122,18 +121,22 @@ def valid_sightings(judged: DataFrame) -> DataFrame:
     return judged.where(F.size("reasons") == 0).drop("reasons")
 
 
-PAYLOAD = ("block_hash", "kind", "raw", "outputs")
+# What is needed to choose between sightings; the transactions themselves are read for winners only.
+VERDICT = ("seq", "seen_at", "block_hash", "kind", "txid", "reasons")
 
 
-def first_sightings(valid: DataFrame, payload: Sequence[str] = PAYLOAD) -> DataFrame:
-    """The winning sighting per txid: smallest ``(seen_at, seq)`` among valid sightings.
-
-    Only the columns in ``payload`` come with it, so the shuffle carries no more than is used.
-    """
-    best = F.min(F.struct("seen_at", "seq", *payload)).alias("w")
+def first_sightings(valid: DataFrame) -> DataFrame:
+    """The winning sighting per txid: smallest ``(seen_at, seq)`` among valid sightings."""
+    best = F.min(F.struct("seen_at", "seq", "block_hash", "kind")).alias("w")
     return valid.groupBy("txid").agg(best).select("txid", "w.*")
 
 
+def with_payload(winners: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Winners with the raw bytes and outputs of their sighting, of which copies may have landed."""
+    payload = sightings.select("seq", "raw", "outputs")
+    return payload.join(winners, "seq").dropDuplicates(["seq"])
+
+
 def first_arrivals(valid: DataFrame) -> DataFrame:
     """The first-arriving sighting per txid: smallest ``seq`` among valid sightings."""
     best = F.min(

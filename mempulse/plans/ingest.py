@@ -84,9 +84,11 @@ def ingest(store: TableStore, feeds: Feeds, commit_id: str) -> bool:
         return False
     ledger = stored_ledger(store)
     known = ops.known_blocks(ledger.blocks, feeds.block_sightings)
-    judged = ops.judge_sightings(feeds.tx_sightings, known).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = ops.valid_sightings(judged)
-    winners = ops.first_sightings(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = ops.judge_sightings(feeds.tx_sightings, known)
+    verdicts = judged.select(*ops.VERDICT).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = ops.valid_sightings(verdicts)
+    first = ops.first_sightings(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = ops.with_payload(first, feeds.tx_sightings)
     entries = flatten_mempool(feeds.mempool_polls)
     try:
         return store.commit(commit_id, {
@@ -98,8 +100,8 @@ def ingest(store: TableStore, feeds: Feeds, commit_id: str) -> bool:
             "quarantine": ops.quarantine_rows(judged),
         })
     finally:
-        winners.unpersist()
-        judged.unpersist()
+        first.unpersist()
+        verdicts.unpersist()
 
 
 # --------------------------------------------------------------------------- jobs
@@ -142,22 +144,26 @@ def _merge_one(spark: SparkSession, root: str, table: str, build) -> DataFrame:
     return store.read(table, LEDGER[table])
 
 
+def _winners(feeds: Feeds, valid: DataFrame) -> DataFrame:
+    return ops.with_payload(ops.first_sightings(valid), feeds.tx_sightings)
+
+
 def insert_txs_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent merge of newly sighted transactions into ``txs``."""
     return _merge_one(spark, root, "txs", lambda lg, f, v: ops.new_txs(
-        ops.first_sightings(v), lg.txs, flatten_mempool(f.mempool_polls)))
+        _winners(f, v), lg.txs, flatten_mempool(f.mempool_polls)))
 
 
 def insert_tx_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent merge of output class counts into ``tx_features``."""
     return _merge_one(spark, root, "tx_features", lambda lg, f, v: ops.new_tx_features(
-        ops.first_sightings(v, ["outputs"]), lg.tx_features))
+        _winners(f, v), lg.tx_features))
 
 
 def insert_txouts_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-if-absent merge of classified outputs into ``txouts``."""
     return _merge_one(spark, root, "txouts", lambda lg, f, v: ops.new_txouts(
-        ops.first_sightings(v, ["outputs"]), lg.txouts))
+        _winners(f, v), lg.txouts))
 
 
 def append_relations_job(spark: SparkSession, root: str) -> DataFrame:
