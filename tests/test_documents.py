@@ -59,6 +59,46 @@ def test_publish_snapshot_rows(spark, scale):
     assert_same(_histogram_doc(res["every_histogram"]), duck_rows(con, sql.load("every_histogram")))
 
 
+DOCUMENTS = {
+    "avg_conf_time": ["kind", "avg", "confirmed"],
+    "conf_rates": ["kind", "forgotten", "mempool", "unseen", "confirmed"],
+}
+
+
+def _assert_published(con, found, changed: dict[str, str], as_of: str) -> None:
+    """Compare published documents with the statistics SQL over tables that other SQL has changed."""
+    for table, name in changed.items():
+        con.execute(f"CREATE TABLE new_{table} AS {sql.load(name)}")
+    for table in changed:
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM new_{table}")
+
+    def want(name: str) -> list[tuple]:
+        return duck_rows(con, sql.load(name).replace("2026-06-11 00:00:00", as_of))
+
+    res = {r["key"]: r["value"] for r in found.collect()}
+    assert res["latest"] == as_of
+    assert_same(_histogram_doc(res["every_histogram"]), want("every_histogram"))
+    assert_same(_parsed(res["avg_conf_time"], DOCUMENTS["avg_conf_time"]), want("avg_conf_time"))
+    states = {}
+    for kind, *counts in _parsed(res["conf_rates"], DOCUMENTS["conf_rates"]):
+        states[kind] = [a + (b or 0) for a, b in zip(states.get(kind, [0] * 4), counts)]
+    assert_same([(k, *v) for k, v in states.items()], want("state_counts"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_documents_after_an_ingest(spark, scale):
+    root = scale_dir(scale)
+    merged = {"txs": "ingest_feeds", "blocks": "ingest_blocks", "relations": "append_relations"}
+    _assert_published(duck(root), publish.ingest_then_publish_job(spark, root), merged, "2026-06-28 00:00:00")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_documents_after_a_purge(spark, scale):
+    root = scale_dir(scale)
+    purged = {"relations": "purge_negative_relations"}
+    _assert_published(duck(root), publish.publish_after_purge_job(spark, root), purged, "2026-06-11 00:00:00")
+
+
 def test_publish_after_purge_has_no_negative_waits(spark):
     root = scale_dir("sf0.01")
     res = {r["key"]: r["value"] for r in publish.publish_after_purge_job(spark, root).collect()}
