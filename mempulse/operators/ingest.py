@@ -122,7 +122,7 @@ def valid_sightings(judged: DataFrame) -> DataFrame:
 
 
 # What is needed to choose between sightings; the transactions themselves are read for winners only.
-VERDICT = ("seq", "seen_at", "block_hash", "kind", "txid", "reasons")
+JUDGED = ("seq", "seen_at", "block_hash", "kind", "txid", "reasons")
 
 
 def first_sightings(valid: DataFrame) -> DataFrame:

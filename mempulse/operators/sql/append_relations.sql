@@ -10,8 +10,6 @@ WITH s AS (
   FROM s
 ), valid AS (
   SELECT * FROM judged WHERE ok
-), winners AS (
-  SELECT DISTINCT ON (txid) * FROM valid ORDER BY txid, seen_at, seq
 )
 SELECT txid, block FROM relations
 UNION ALL

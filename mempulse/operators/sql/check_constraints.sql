@@ -2,20 +2,10 @@ WITH s AS (
   SELECT DISTINCT ON (seq) * FROM tx_sightings
 ), known AS (
   SELECT hash FROM blocks UNION SELECT hash FROM block_sightings
-), judged AS (
-  SELECT s.*, unhex(sha256(unhex(sha256(s.raw)))) AS txid,
-         s.seen_at IS NOT NULL AND s.raw IS NOT NULL AND s.outputs IS NOT NULL
-         AND (s.kind IS NULL OR s.kind IN ('pubkeyhash', 'multisig', 'nulldata', 'scripthash', 'pubkey', 'bulletin', 'nonstandard'))
-         AND (s.block_hash IS NULL OR EXISTS (SELECT 1 FROM known k WHERE k.hash = s.block_hash)) AS ok
-  FROM s
-), valid AS (
-  SELECT * FROM judged WHERE ok
-), winners AS (
-  SELECT DISTINCT ON (txid) * FROM valid ORDER BY txid, seen_at, seq
 )
-SELECT seq, 'missing_seen_at' AS reason FROM judged WHERE seen_at IS NULL
-UNION ALL SELECT seq, 'missing_raw' FROM judged WHERE raw IS NULL
-UNION ALL SELECT seq, 'missing_outputs' FROM judged WHERE outputs IS NULL
-UNION ALL SELECT seq, 'bad_kind' FROM judged WHERE kind IS NOT NULL AND kind NOT IN ('pubkeyhash', 'multisig', 'nulldata', 'scripthash', 'pubkey', 'bulletin', 'nonstandard')
-UNION ALL SELECT seq, 'unknown_block' FROM judged
-  WHERE block_hash IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.hash = judged.block_hash)
+SELECT seq, 'missing_seen_at' AS reason FROM s WHERE seen_at IS NULL
+UNION ALL SELECT seq, 'missing_raw' FROM s WHERE raw IS NULL
+UNION ALL SELECT seq, 'missing_outputs' FROM s WHERE outputs IS NULL
+UNION ALL SELECT seq, 'bad_kind' FROM s WHERE kind IS NOT NULL AND kind NOT IN ('pubkeyhash', 'multisig', 'nulldata', 'scripthash', 'pubkey', 'bulletin', 'nonstandard')
+UNION ALL SELECT seq, 'unknown_block' FROM s
+  WHERE block_hash IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.hash = s.block_hash)

@@ -85,7 +85,7 @@ def ingest(store: TableStore, feeds: Feeds, commit_id: str) -> bool:
     ledger = stored_ledger(store)
     known = ops.known_blocks(ledger.blocks, feeds.block_sightings)
     judged = ops.judge_sightings(feeds.tx_sightings, known)
-    verdicts = judged.select(*ops.VERDICT).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = judged.select(*ops.JUDGED).persist(StorageLevel.MEMORY_AND_DISK)
     valid = ops.valid_sightings(verdicts)
     first = ops.first_sightings(valid).persist(StorageLevel.MEMORY_AND_DISK)
     winners = ops.with_payload(first, feeds.tx_sightings)

@@ -70,7 +70,7 @@ def test_reports_open_the_days_of_their_week_only(spark):
 def test_winners_are_chosen_without_their_payload(spark):
     feeds = ingest.read_feeds(spark, scale_dir("sf0.001"))
     known = feeds.block_sightings.select("hash")
-    judged = ops.judge_sightings(feeds.tx_sightings, known).select(*ops.VERDICT)
+    judged = ops.judge_sightings(feeds.tx_sightings, known).select(*ops.JUDGED)
     plan = _plan(ops.first_sightings(ops.valid_sightings(judged)))
     moved = [block for block in plan.split("\n\n") if "Exchange" in block.split("\n")[0] or "Aggregate" in block.split("\n")[0]]
     assert moved and not any(name in block for block in moved for name in ("raw#", "outputs#"))
