@@ -62,6 +62,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return (interval.cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
 
 
+def epoch_us(ts: str) -> Column:
+    """Microseconds since 1970 on the observer's clock."""
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
+
+
 def micros_to_seconds(us: Column | str) -> Column:
     return _col(us).cast("double") / F.lit(1_000_000.0)
 

@@ -29,8 +29,8 @@ from mempulse.functions.scalars import (
     class_counts,
     coin_to_satoshi,
     display_hex,
+    epoch_us,
     dominant_kind,
-    micros_between,
     output_classes,
     script_class,
     tx_id,
@@ -42,11 +42,6 @@ FEE_WAIT = timedelta(milliseconds=250)
 REASONS = ("missing_seen_at", "missing_raw", "missing_outputs", "bad_kind", "unknown_block")
 
 
-
-def _epoch_us(ts: str):
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
-
-
 def known_blocks(blocks: DataFrame, block_sightings: DataFrame) -> DataFrame:
     """Hashes of stored and announced blocks: the blocks a sighting may name."""
     return blocks.select("hash").unionByName(block_sightings.select("hash")).distinct()
@@ -162,7 +157,7 @@ def enrich_fees(
     p = pool.select(
         "seq", "txid", "seen_at",
         display_hex("txid").alias("_hex"),
-        _epoch_us("seen_at").alias("_us"),
+        epoch_us("seen_at").alias("_us"),
     )
     p = p.select(
         "*",
@@ -175,7 +170,7 @@ def enrich_fees(
     )
     e = entries.select(
         F.col("txid").alias("_ehex"),
-        _epoch_us("polled_at").alias("_pus"),
+        epoch_us("polled_at").alias("_pus"),
         coin_to_satoshi("fee").alias("_fee"),
         F.col("startingpriority").alias("_prio"),
     ).where(F.col("_pus").isNotNull())

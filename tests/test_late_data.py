@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 from datetime import datetime, timedelta
 
@@ -9,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mempulse.functions.scalars import script_class, tx_id
-from mempulse.operators.ingest import enrich_fees, pool_sightings
+from mempulse.plans import streams
 from mempulse.plans.ingest import ledger_store, read_feeds
 from mempulse.schemas import LEDGER, LIVE_MESSAGES, MEMPOOL_POLLS, TX_SIGHTINGS
 from mempulse.sources.feeds import fee_to_satoshi, flatten_mempool, parse_live_feed
 from mempulse.sources.store import TableStore
-from mempulse.streaming import fees, late, ledger
+from mempulse.streaming import late, ledger
 
 from .conftest import scale_dir
 from .helpers import spark_rows
@@ -26,19 +28,31 @@ def _display(raw: bytes, spark) -> str:
     return spark.range(1).select(tx_id(F.lit(raw)).alias("i")).first()[0][::-1].hex()
 
 
-def test_late_snapshots_still_count(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
-    sighting = spark.createDataFrame([(1, T0, None, b"tx", "pubkey", [])], TX_SIGHTINGS)
+def _land(rows, landing: str, name: str) -> None:
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows.coalesce(1).write.mode("append").parquet(folder)
+    part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    shutil.copy(f"{folder}/{part}", f"{landing}/{name}.parquet")
+
+
+@pytest.mark.parametrize("bound_minutes", [1, 60])
+def test_late_snapshots_and_sightings_still_count(spark, bound_minutes):
+    """Made-up feeds in which a snapshot and a sighting land 5 minutes after newer ones."""
+    store, landing = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-landing-")
     listing = '{"%s": {"fee": 0.0003, "size": 10, "startingpriority": 1.0}}' % _display(b"tx", spark)
-    newer = spark.createDataFrame([(T0 + timedelta(minutes=5), "{}")], MEMPOOL_POLLS)
-    older = spark.createDataFrame([(T0 + timedelta(milliseconds=100), listing)], MEMPOOL_POLLS)
-    fees.land_polls(store, newer, "polls-0")
-    fees.decide(store, sighting, "sightings-0")
-    fees.land_polls(store, older, "polls-1")
-    fees.flush(store)
-    got = spark_rows(fees.fees_table(store))
-    assert got == spark_rows(enrich_fees(pool_sightings(sighting), flatten_mempool(newer.union(older))))
-    assert got[0][2:4] == (True, 30000)
+    later = T0 + timedelta(minutes=5)
+    files = [
+        ([(1, later, None, b"new", "pubkey", [])], [(later, "{}"), (None, listing)]),
+        ([(2, T0, None, b"tx", "pubkey", []), (2, T0, None, b"tx", "pubkey", []), (3, None, None, b"tx", "pubkey", [])],
+         [(T0 + timedelta(milliseconds=n), listing) for n in (100, 200, 251)]),
+    ]
+    for n, (sightings, polls) in enumerate(files):
+        _land(spark.createDataFrame(sightings, TX_SIGHTINGS), landing, f"tx_sightings-{n}")
+        _land(spark.createDataFrame(polls, MEMPOOL_POLLS), landing, f"mempool_polls-{n}")
+        streams.run_enrich_fees(spark, landing, store, final=False, disorder=timedelta(minutes=bound_minutes))
+    for _ in range(2):  # a second run on exhausted feeds adds nothing
+        got = spark_rows(streams.run_enrich_fees(spark, landing, store, disorder=timedelta(minutes=bound_minutes)))
+        assert [(r[0], *r[2:]) for r in sorted(got)] == [(1, False, 0, 0.0), (2, True, 30000, 1.0)]
 
 
 def test_late_links_wait_for_their_block(spark):
