@@ -26,6 +26,16 @@ def ngram_buckets(text: str, longest: int, bits: int) -> np.ndarray:
     return np.concatenate(hashed_ngrams(code_points(cleaned), longest, bits))
 
 
+def parts(text: str, characters: int = 250_000) -> Iterator[str]:
+    """A long text in parts that end with a word, so that its n-grams are never all held at once."""
+    start = 0
+    while start < len(text):
+        gap = _NOT_LETTERS.search(text, start + characters)
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
@@ -40,7 +50,10 @@ class LanguageModel:
     bits: int
 
     def score(self, texts: Iterable[str | None], batch_ngrams: int = 2_000_000) -> pd.DataFrame:
-        """``lang, score`` per text: the likeliest language and its posterior probability."""
+        """``lang, score`` per text: the likeliest language and its posterior probability.
+
+        Of equally likely languages, the first in alphabetical order counts.
+        """
         texts = list(texts)
         totals = np.zeros((len(texts), len(self.languages)))
         rows: list[int] = []
@@ -51,16 +64,17 @@ class LanguageModel:
             if rows:
                 starts = np.cumsum([0, *(len(b) for b in found[:-1])])
                 terms = self.log_probability[np.concatenate(found)]
-                totals[rows] = np.add.reduceat(terms, starts, axis=0, dtype=np.float64)
+                np.add.at(totals, rows, np.add.reduceat(terms, starts, axis=0, dtype=np.float64))
 
         known = np.array([bool(self.languages) and has_letter(text) for text in texts], bool)
         for row in np.flatnonzero(known).tolist():
-            rows.append(row)
-            found.append(ngram_buckets(texts[row], self.longest, self.bits))
-            held += len(found[-1])
-            if held > batch_ngrams:
-                add_up()
-                rows, found, held = [], [], 0
+            for part in parts(texts[row]):
+                rows.append(row)
+                found.append(ngram_buckets(part, self.longest, self.bits))
+                held += len(found[-1])
+                if held > batch_ngrams:
+                    add_up()
+                    rows, found, held = [], [], 0
         add_up()
         if not self.languages:
             return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
@@ -95,7 +109,8 @@ def fit_language_model(
             for lang, text in zip(frame["lang"], frame["text"]):
                 if has_letter(text):
                     held = counts.setdefault(lang, np.zeros(1 << bits, np.int64))
-                    held += np.bincount(ngram_buckets(text, longest, bits), minlength=1 << bits)
+                    for part in parts(text):
+                        held += np.bincount(ngram_buckets(part, longest, bits), minlength=1 << bits)
         for lang, held in counts.items():
             buckets = np.flatnonzero(held)
             yield pd.DataFrame({"lang": lang, "bucket": buckets, "n": held[buckets]})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -33,6 +34,19 @@ def test_languages_of_odd_texts(spark):
     assert {r.f.lang for r in docs.select(language.predict_language(spark, unlearnt, "text").alias("f")).collect()} == {"und"}
 
 
+def test_long_texts_are_scored_in_parts(spark):
+    text = " ".join(words(90, 3000))
+    assert "".join(language.parts(text, 1000)) == text and len(list(language.parts(text, 1000))) > 10
+    assert [*language.parts("")] == [] and [*language.parts("x" * 50, 10)] == ["x" * 50]
+    pick = np.random.default_rng(1)
+    model = language.LanguageModel(["a", "b"], np.log(pick.random((1 << 8, 2), np.float32)), 3, 8)
+    long = f"{text} " * 60
+    buckets = np.concatenate([language.ngram_buckets(p, 3, 8) for p in language.parts(long)])
+    best = model.log_probability[buckets].sum(axis=0, dtype=float).argmax()
+    for batch in (1000, 10**9):
+        assert model.score([None, long, "x", long], batch)["lang"].tolist()[1::2] == [model.languages[best]] * 2
+
+
 def test_quality_separates_labelled_documents(spark):
     labels = spark.read.parquet(f"{SAMPLE}/labels.parquet").where("doc_id % 2 = 0")
     docs = spark.read.parquet(f"{SAMPLE}/documents.parquet")
@@ -107,16 +121,50 @@ def test_passages_are_found_despite_edits(spark):
     # Cut off at either end of the text, by as much as counts as edits and by more.
     texts |= {70: items[1][budget:] + around, 71: around + items[1][:-budget]}
     texts |= {72: items[1][2 * budget :] + around, 73: around + items[1][: -2 * budget], 74: items[1][150:]}
+    texts |= {24: "a TINY one", 25: "destiny, tinyer"}
     texts[60] = f"{around} {edited(items[1], 2 * budget + 4)} {around}"
     for part_characters in (20_000_000, 150):
         leaked = contamination.leaked_passages("text", benchmark, part_characters=part_characters)
         got = documents(spark, texts).select("doc_id", F.inline(leaked)).collect()
         found = {(r.doc_id, r.item_id): r for r in got}
-        assert set(found) == {(20, 1), (21, 2), (23, 5), (70, 1), (71, 1), *((30 + n, 1) for n in range(budget + 1))}
+        assert set(found) == {(20, 1), (21, 2), (23, 5), (24, 3), (70, 1), (71, 1), *((30 + n, 1) for n in range(budget + 1))}
         assert [found[30 + n, 1].edits for n in range(budget + 1)] == list(range(budget + 1))
         assert texts[20][found[20, 1].start : found[20, 1].end].lower() == items[1]
 
 
+def fewest_edits(passage: str, text: str, whole: bool = False) -> int:
+    """The least edits that turn the passage into any part of the text, or all, from the whole table."""
+    row = [m * whole for m in range(len(text) + 1)]
+    for n, wanted in enumerate(passage, 1):
+        last, row = row, [n]
+        for m, got in enumerate(text, 1):
+            row.append(min(last[m - 1] + (wanted != got), last[m] + 1, row[-1] + 1))
+    return row[-1] if whole else min(row)
+
+
+def test_repetitive_and_short_passages_match_brute_force():
+    pick = random.Random(8)
+    units = ["_" * 15, "_" * 30, "ab" * 9, "- " * 8, "=", "some words", "of a question", "x", ". "]
+    items = ["".join(pick.choices(units, k=pick.randint(1, 5))).strip() for _ in range(80)]
+    items = [(n, item) for n, item in enumerate(items) if len(item) >= contamination.Q]
+    assert {20, 21, 22, 23} & {len(item) for _, item in items}
+    index = contamination.PassageIndex(items)
+    for _ in range(25):
+        text = "".join(pick.choices([*units, *(item for _, item in items)], k=8))
+        text = edited(text, pick.randint(0, 6))
+        want = {n: fewest_edits(item, text) for n, item in items}
+        got = index.find(text)
+        assert {f["item_id"]: f["edits"] for f in got} == {n: e for n, e in want.items() if e <= len(dict(items)[n]) // 20}
+        assert all(fewest_edits(dict(items)[f["item_id"]], text[f["start"] : f["end"]], whole=True) == f["edits"] for f in got)
+
+
+def test_lines_of_one_character_against_many_fill_in_items():
+    blank = "_" * 40
+    items = [(n, f"{' '.join(words(n, 4))} {blank} {' '.join(words(n + 5000, 4))}") for n in range(1000)]
+    found = contamination.PassageIndex([*items, (1000, blank)]).find(f"{'_' * 10_000}\n{items[7][1]}")
+    assert {f["item_id"]: f["edits"] for f in found} == {7: 0, 1000: 0}
+
+
 def test_case_is_ignored_beside_a_capital_that_lower_makes_longer():
     item = " ".join(words(53, 30))
     before = "\u0130stanbul " * 3
