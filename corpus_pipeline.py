@@ -20,6 +20,7 @@ from mempulse.llm.storage import stored
 from mempulse.session import fresh_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_PASSAGE_CHARACTERS = 12
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,8 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = predict_language(spark, model, docs["text"])
-    known = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return docs.withColumn("_found", found).where(known).drop("_found")
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,22 +47,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     Ids may be repeated or NULL, so rows are numbered, and stored because numbers given anew may differ.
     """
     folder = fresh_dir(spark, "pipeline-duplicates")
-    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
-    groups = near_duplicates(rows, folder, id_col="_row")
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row"), "component_id")
+    row = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    rows = stored(spark, docs.withColumn(row, F.monotonically_increasing_id()), f"{folder}/rows")
+    groups = near_duplicates(rows, folder, id_col=row)
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias(row), "component_id")
     copies = stored(spark, copies, f"{folder}/copies-of-rows")
-    firsts = copies.select(F.col("component_id").alias("_row"), "component_id").distinct()
-    members = copies.union(firsts).join(rows.select("_row", "doc_id"), "_row")
-    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept")
-    kept = members.groupBy("component_id").agg(smallest).select("kept._row")
-    dropped = stored(spark, members.select("_row").join(kept, "_row", "left_anti"), f"{folder}/dropped")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    firsts = copies.select(F.col("component_id").alias(row), "component_id").distinct()
+    members = copies.union(firsts).join(rows.select(row, "doc_id"), row)
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("kept")
+    kept = members.groupBy("component_id").agg(smallest).select(f"kept.{row}")
+    dropped = stored(spark, members.select(row).join(kept, row, "left_anti"), f"{folder}/dropped")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
-    found = leaked_passages(docs["text"], spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.withColumn("_found", found).where(F.size("_found") == 0).drop("_found")
+    """Drop documents that contain a passage of the benchmark.
+
+    Items of fewer than 12 characters, such as a bare name or number, also stand in clean documents.
+    """
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    telling = benchmark.where(F.char_length(F.trim("text")) >= LEAST_PASSAGE_CHARACTERS)
+    return docs.where(F.size(leaked_passages(docs["text"], telling)) == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
