@@ -11,7 +11,7 @@ WORDS = 5
 SKETCH_BITS = 512
 SMALL_SET = 64
 BAND_RATIO = 16 / 9
-MOST_BLOCKS = 64
+MOST_BLOCKS = 84
 
 _random = np.random.default_rng(5)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -72,9 +72,10 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     Sizes are divided into bands; a set also enters the next band if a set there could be similar.
     In a band of sets of up to ``u`` shingles, similar sets differ in at most ``2 * u / 7``. So of one
     more blocks of the hash space than that, one has the same shingles in both sets, and the XOR of
-    its shingles is a signature. Long texts would have thousands; there 64 blocks do, because each
-    of them is equal with a chance of at least a third, and all differ less than once in 10**11
-    similar pairs.
+    its shingles is a signature. Long texts would have thousands; there 84 blocks do, and only those
+    that hold several shingles: a block with a single one is shared by all texts that quote the same
+    common phrase. Each of the 84 serves with a chance of at least 0.26, and all of them fail less than
+    once in 10**11 similar pairs.
 
     Blocks of small sets are often empty. There the smallest quarter of the hashes is used, which
     always shares a shingle with that of a similar set.
@@ -95,6 +96,9 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             firsts = np.flatnonzero(np.diff(block[:used], prepend=np.uint64(1 << 63)))
             if len(firsts):
                 sums = np.bitwise_xor.reduceat(mixed(shingles[:used]), firsts)
+                if blocks > MOST_BLOCKS:
+                    several = np.diff(firsts, append=used) > 1
+                    firsts, sums = firsts[several], sums[several]
                 found.append(mixed(sums + (block[firsts] << np.uint64(8)) + np.uint64(number + 1)))
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 

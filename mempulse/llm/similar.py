@@ -88,7 +88,8 @@ def near_duplicates(
     copies = stored(spark, copies, f"{folder}/copies")
     distinct = sets.join(copies.select(*_SET_ID, F.col("first").alias("doc_id")), [*_SET_ID, "doc_id"], "left_semi")
 
-    signed = distinct.select("doc_id", F.explode("signatures").alias("signature"))
+    # Dealt once by signature, for the groups' smallest documents as well as for their members.
+    signed = distinct.select("doc_id", F.explode("signatures").alias("signature")).repartition("signature")
     shared = signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     members = signed.join(shared.where("first < last").select("signature", "first"), "signature")
     members = stored(spark, members, f"{folder}/members")

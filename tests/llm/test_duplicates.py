@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +99,16 @@ def test_similar_sets_share_a_signature_and_sketches_bound_their_difference():
     assert len(shingle_set("a b c d e f a b c d e")) == len(shingled("a b c d e f a b c d e"))
 
 
+def test_long_texts_that_only_quote_the_same_phrase_are_no_candidates():
+    phrase = words(99, 16)
+    holders = Counter()
+    for number in range(200):
+        text = words(1000 + number, 1200)
+        text[number : number + len(phrase)] = phrase
+        holders.update(set(signatures(shingle_set(" ".join(text))).tolist()))
+    assert sum(n * (n - 1) // 2 for n in holders.values()) < 200
+
+
 def test_components_of_long_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(1, i) for i in range(2, 40)]
