@@ -56,14 +56,14 @@ def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def suffixes(
-    batches: Iterable[pa.RecordBatch], window: int = 1 << 22
+    batches: Iterable[pa.RecordBatch], window: int = 1 << 20
 ) -> Iterator[tuple[np.ndarray, list[str], list[bytes] | memoryview, np.ndarray, np.ndarray]]:
     """For each stretch of text: three hashes per word, the languages and where the words lie.
 
     The hashes are those of the word and of the two after it, 0 beyond the end of its piece. Texts are
     read in stretches of bounded size, which overlap by two words where a piece goes on.
     """
-    for batch in batches:
+    for batch in (whole.slice(start, 2000) for whole in batches for start in range(0, len(whole), 2000)):
         languages = batch.column(0).to_pylist()
         texts = [text.as_py().encode("utf-8", "replace").translate(_LOWER) for text in batch.column(1)]
         begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
@@ -180,18 +180,26 @@ def count_phrases(texts: DataFrame, frequent: DataFrame, least: int, budget: int
             blocks = [part.tobytes() for part in np.split(rows, starts[1:], axis=1)] if len(starts) else []
             yield pa.RecordBatch.from_arrays([pa.array(group[starts]), pa.array(blocks, pa.binary())], ["group", "block"])
 
-    def build(blocks: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(block.as_buffer(), np.uint64).reshape(4, -1) for block in blocks["block"]]
-        rows = np.concatenate(parts, axis=1)
+    def nodes_below(rows: np.ndarray) -> np.ndarray:
         leaves, counts = sorted_suffixes(rows[:3], rows[3].astype(np.int64))
         pairs = runs(*leaves[:2])
         inner = np.stack([*leaves[:2, pairs], np.zeros(len(pairs), np.uint64)])
-        sums = np.add.reduceat(counts, pairs)
+        sums = np.add.reduceat(counts, pairs) if len(pairs) else counts
         # Other groups may hold more of a phrase whose first word was dealt over several.
         parted = groups.value.splits[groups.value.bucket(inner[0])] > 1
         kept, full = (sums >= least) | parted, (leaves[2] > 0) & (counts >= least)
         columns = np.concatenate([inner[:, kept], leaves[:, full]], axis=1).view(np.int64)
-        return pa.table([*columns, np.concatenate([sums[kept], counts[full]])], ["h1", "h2", "h3", "count"])
+        return np.vstack([columns, np.concatenate([sums[kept], counts[full]])])
+
+    def build(blocks: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(block.as_buffer(), np.uint64).reshape(4, -1) for block in blocks["block"]]
+        # Suffixes that begin with the same two words are sorted together, an eighth of the group at a time.
+        eighths = [((part[0] ^ part[1]) & np.uint64(7)).astype(np.uint8) for part in parts]
+        found = [
+            nodes_below(np.concatenate([part[:, eighth == n] for part, eighth in zip(parts, eighths)], axis=1))
+            for n in range(8)
+        ]
+        return pa.table([*np.concatenate(found, axis=1)], ["h1", "h2", "h3", "count"])
 
     blocks = texts.mapInArrow(deal, "group int, block binary")
     nodes = blocks.groupBy("group").applyInArrow(build, "h1 long, h2 long, h3 long, count long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -75,3 +76,14 @@ def test_stretches_do_not_change_the_suffixes(window):
     whole = np.concatenate([found for found, *_ in suffixes([batch], 1 << 22)], axis=1)
     parts = np.concatenate([found for found, *_ in suffixes([batch], window)], axis=1)
     assert np.array_equal(whole, parts)
+
+
+def test_suffixes_of_many_texts_take_little_memory():
+    texts = [" ".join(words(seed, 1000)) for seed in range(20)] * 100
+    batch = pa.record_batch([pa.array(["en"] * 6000), pa.array(texts * 3)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(found.shape[1] for found, *_ in suffixes([batch])) == 6_000_000
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
