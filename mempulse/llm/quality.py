@@ -121,19 +121,19 @@ def loss_difference(spark: SparkSession, models: LanguageModelPair, text: str |
     return score(text)
 
 
-def known_good(labels: DataFrame, most: int) -> DataFrame:
-    """``doc_id, good`` of documents labelled good, without any contrary label: ``most`` at most, by hash."""
+def known_good(labels: DataFrame) -> DataFrame:
+    """``doc_id, good`` of all documents labelled good, without any contrary label."""
     agreed = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", F.lit(True).alias("good"))
+    return agreed.select("doc_id", F.lit(True).alias("good"))
 
 
-def document_quality(spark: SparkSession, root: str, most_labelled: int = 200_000) -> DataFrame:
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How much better each document fits those labelled good than the whole corpus.
 
-    The target model learns from at most ``most_labelled`` good documents, whose ids are broadcast;
-    the background model counts every document.
+    The target model learns from every good document, the background model from all documents. Texts
+    are dealt by id to meet their labels, since the good ids of a large corpus don't fit in each task.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    good = F.broadcast(known_good(spark.read.parquet(f"{root}/labels.parquet"), most_labelled))
+    good = known_good(spark.read.parquet(f"{root}/labels.parquet")).hint("shuffle_hash")
     models = fit_language_models(docs.join(good, "doc_id", "left"), F.col("good"))
     return docs.select("doc_id", loss_difference(spark, models, "text").alias("score")).select("doc_id", "score.*")

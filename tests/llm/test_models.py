@@ -97,11 +97,16 @@ def test_losses_match_counts_of_every_ngram(spark):
 def test_good_documents_are_bounded_and_agreed(spark):
     rows = [(1, 1), (1, 0), (2, 1), (2, 1), (3, 1), (4, None), (None, 1), (5, 0)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int")
-    assert {r.doc_id for r in quality.known_good(labels, 10).collect()} == {2, 3}
-    assert quality.known_good(labels, 1).count() == 1
+    assert {r.doc_id for r in quality.known_good(labels).collect()} == {2, 3}
+    assert quality.known_good(labels).count() == 2
     assert [quality.bucket_bits(n) for n in (0, 2**25 - 1, 2**30, 2**35, 2**60)] == [20, 20, 21, 22, 23]
 
 
+def test_every_good_document_is_learnt_from(spark):
+    labels = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert quality.known_good(labels).count() == 300_000
+
+
 def edited(text: str, edits: int) -> str:
     """Changes, drops and adds characters in turn, spread over the text."""
     out = list(text)
