@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import re
+import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +16,7 @@ from mempulse.llm.graph import components
 from mempulse.llm.lines import drop_repeated_lines
 from mempulse.llm.shingles import parity_sketch, shingle_set, signatures
 from mempulse.llm.similar import near_duplicates
+from mempulse.llm.storage import stored
 
 from .rows import documents, folder, odd_texts, words
 
@@ -109,6 +114,21 @@ def test_long_texts_that_only_quote_the_same_phrase_are_no_candidates():
     assert sum(n * (n - 1) // 2 for n in holders.values()) < 200
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        local = spark.conf.get("spark.local.dir", None) or os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir()
+        return set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    rows = stored(spark, spark.range(1000).repartition(3, "id"), f"{folder()}/rows")
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert rows.count() == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_components_of_long_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(1, i) for i in range(2, 40)]
