@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
 
-from mempulse.llm.encoding import WordCachingEncoder, vocabulary_file
+from mempulse.llm.encoding import WordCachingEncoder, encode_rows, vocabulary_file
 from mempulse.llm.packing import pack_documents
 from mempulse.llm.token_counts import length_histogram, length_table, tokens_kept_at
 from mempulse.llm.token_files import CorruptTokenFile, TokenFileReader, read_token_files, write_token_files
@@ -33,6 +34,27 @@ def test_cached_words_give_the_same_ids(name, entries):
             assert np.frombuffer(encoder.encode(odd_texts()[key] or ""), "<u4").tolist() == ids
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_texts_encoded_together_keep_their_own_ids(name):
+    texts = [t or "" for t in odd_texts().values()]
+    want = list(ids_of(name).values())
+    encoder = WordCachingEncoder(vocabulary_file(name))
+    for order in (1, -1):
+        found = encoder.encode_all(texts[::order])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == want[::order]
+
+
+def test_new_words_of_many_texts_are_encoded_once(monkeypatch):
+    encoded = []
+    encode_each = WordCachingEncoder._encode_each
+    monkeypatch.setattr(WordCachingEncoder, "_encode_each", lambda self, w: encoded.append(w) or encode_each(self, w))
+    monkeypatch.setattr("mempulse.llm.encoding.encoder", lambda path: WordCachingEncoder(path))
+    rows = pa.record_batch({"id": [1, 2, 3], "text": ["a new word", "one more word", None]})
+    found = dict(encode_rows([rows], vocabulary_file(BYTES), None))
+    assert [sorted(words) for words in encoded] == [[" more", " new", " word", "a", "one"]]
+    assert found[3] == b"" and len(found[1]) == len(found[2]) == 12
+
+
 def test_every_id_is_packed_once_without_padding(spark):
     rows = pack_documents(documents(spark).repartition(2), vocabulary_file(WORDS), 1, capacity=64, window_tokens=500).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
